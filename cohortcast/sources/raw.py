@@ -58,6 +58,15 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def table_glob(source_dir: str, name: str) -> str:
+    """A glob matching exactly `<dir>/<name>.parquet`.
+
+    The file stream source watches a folder; a glob lets it follow one file
+    of a folder of exports.
+    """
+    return os.path.join(source_dir, "{" + f"{name}.parquet" + "}")
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its fixed schema.
 
@@ -94,3 +103,14 @@ def read_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
 def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the `embeddings` table (vec_id, embedding) of an export folder."""
     return read_table(spark, table_path(source_dir, "embeddings"), "embeddings")
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Read a raw table as a stream of files arriving in a folder (or one file, or a glob)."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":
+        return reader.option("header", False).csv(path)
+    return reader.format(fmt).load(path)
