@@ -126,3 +126,28 @@ ORACLES = {
     "orphan_song_plays": ORPHAN_SONG_PLAYS_SQL,
     "unknown_click_users": UNKNOWN_CLICK_USERS_SQL,
 }
+
+RAW_INPUT_INGEST_SQL = """
+SELECT 'plays' AS table_name, count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND song_id IS NOT NULL)::BIGINT AS rows_kept,
+       count(*) FILTER (WHERE user_id IS NULL OR song_id IS NULL)::BIGINT AS rows_rejected FROM plays
+UNION ALL
+SELECT 'song_artists', count(*), count(*) FILTER (WHERE song_id IS NOT NULL AND a IS NOT NULL),
+       count(*) FILTER (WHERE song_id IS NULL OR a IS NULL)
+FROM (SELECT song_id, """ + ARTIST_ID.format(c="artist_id") + """ AS a FROM song_artists)
+UNION ALL
+SELECT 'notification_artists', count(*), count(*) FILTER (WHERE notification_id IS NOT NULL AND a IS NOT NULL),
+       count(*) FILTER (WHERE notification_id IS NULL OR a IS NULL)
+FROM (SELECT notification_id, """ + ARTIST_ID.format(c="artist_id") + """ AS a FROM notification_artists)
+UNION ALL
+SELECT 'notification_clicks', count(*),
+       count(*) FILTER (WHERE notification_id IS NOT NULL AND user_id IS NOT NULL),
+       count(*) FILTER (WHERE notification_id IS NULL OR user_id IS NULL) FROM notification_clicks
+"""
+
+PLAY_INGEST_INCREMENTAL_SQL = """
+SELECT user_id, ts, song_id, date FROM plays WHERE user_id IS NOT NULL AND song_id IS NOT NULL
+"""
+
+ORACLES["raw_input_ingest"] = RAW_INPUT_INGEST_SQL
+ORACLES["play_ingest_incremental"] = PLAY_INGEST_INCREMENTAL_SQL

@@ -94,3 +94,5 @@ ORACLES = {
     "hourly_song_plays": HOURLY_SONG_PLAYS_SQL,
     "notification_artist_coverage": NOTIFICATION_ARTIST_COVERAGE_SQL,
 }
+
+ORACLES["play_counts_upsert"] = PLAY_COUNTS_SQL
