@@ -3,8 +3,10 @@ artist it will be notified about.
 
 Every function takes the cohort table (user_id, cohort_id) as an argument,
 whether it was learned by `cohortcast.operators.training` or supplied by
-the caller. The number of cohorts is small (k centres), so tables keyed by
-cohort are joined by broadcast; tables keyed by user stay shuffle joins.
+the caller. Tables keyed by cohort hold one row per cohort; when the caller
+knows the number of cohorts is bounded (k centres) it passes `small=True`
+and they are broadcast. Otherwise the joins carry no hint and adaptive
+execution decides at runtime. Tables keyed by user stay shuffle joins.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.operators.joins import broadcast_when
 from cohortcast.operators.listening import top_by_plays
 
 
@@ -35,25 +38,24 @@ def cohort_top_artist(popularity: DataFrame) -> DataFrame:
     return top_by_plays(popularity, "cohort_id")
 
 
-def assign_artists(cohorts: DataFrame, top_artists: DataFrame) -> DataFrame:
+def assign_artists(cohorts: DataFrame, top_artists: DataFrame, small: bool = False) -> DataFrame:
     """Every member of a cohort with a top artist gets that artist: (user_id, cohort_id, artist_id).
 
     Members who never played the artist get it too; users of cohorts
-    without a top artist are absent. The top-artist table has one row per
-    cohort, so it is broadcast.
+    without a top artist are absent.
     """
-    top = F.broadcast(top_artists.select("cohort_id", "artist_id"))
+    top = broadcast_when(top_artists.select("cohort_id", "artist_id"), small)
     return cohorts.join(top, "cohort_id").select("user_id", "cohort_id", "artist_id")
 
 
-def merge_cohorts(top_artists: DataFrame) -> DataFrame:
+def merge_cohorts(top_artists: DataFrame, small: bool = False) -> DataFrame:
     """Cohorts sharing a top artist merge into the smallest cohort id among them.
 
     Columns: cohort_id, artist_id, merged_cohort_id.
     """
     merged = top_artists.groupBy("artist_id").agg(F.min("cohort_id").alias("merged_cohort_id"))
     return (top_artists.select("cohort_id", "artist_id")
-            .join(F.broadcast(merged), "artist_id")
+            .join(broadcast_when(merged, small), "artist_id")
             .select("cohort_id", "artist_id", "merged_cohort_id"))
 
 

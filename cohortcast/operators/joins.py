@@ -25,3 +25,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:
+    """Mark `df` for broadcast when the caller has proven its size bounded.
+
+    Without a proof the join carries no hint; adaptive execution may still
+    broadcast it after measuring it at runtime.
+    """
+    return F.broadcast(df) if bounded else df

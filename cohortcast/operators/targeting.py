@@ -8,8 +8,12 @@ whose top artist it features. Two audiences follow from a routing:
 * the cohort audience (the documented rule): every member of a routed
   cohort, once.
 
-Routing tables are tiny (notification links x cohorts), so they are
-broadcast to the user-sized side.
+Routing tables hold at most (notification link rows x cohorts) rows. They
+are derived from the whole credit pipeline, so counting them would run it
+twice; instead the caller passes `small=True` when that product is known to
+be small (the number of cohorts is bounded by k). Without it the joins
+carry no hint and adaptive execution decides at runtime. The user-sized
+side is never broadcast.
 """
 
 from __future__ import annotations
@@ -17,14 +21,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.operators.joins import broadcast_if_small, broadcast_when
 
-def route_notifications(clean_links: DataFrame, top_artists: DataFrame) -> DataFrame:
+
+def route_notifications(clean_links: DataFrame, top_artists: DataFrame, small: bool = False) -> DataFrame:
     """One row per (cleaned link row, cohort whose top artist it is).
 
     Columns notification_id, artist_id, cohort_id; a repeated link row
     repeats its rows.
     """
-    top = F.broadcast(top_artists.select("artist_id", "cohort_id"))
+    top = broadcast_when(top_artists.select("artist_id", "cohort_id"), small)
     return clean_links.join(top, "artist_id").select("notification_id", "artist_id", "cohort_id")
 
 
@@ -32,21 +38,21 @@ def _routes_with_links(targets: DataFrame) -> DataFrame:
     return targets.groupBy("notification_id", "artist_id", "cohort_id").agg(F.count(F.lit(1)).alias("links"))
 
 
-def listener_audience(targets: DataFrame, artist_plays: DataFrame) -> DataFrame:
+def listener_audience(targets: DataFrame, artist_plays: DataFrame, small: bool = False) -> DataFrame:
     """Play-weighted recipients: routed cohort members who played the cohort's artist.
 
     Columns notification_id, user_id, cohort_id, artist_id, weight with
     weight = links(n, a) x credits(u, a).
     """
-    routes = F.broadcast(_routes_with_links(targets))
+    routes = broadcast_when(_routes_with_links(targets), small)
     return (artist_plays.join(routes, ["cohort_id", "artist_id"])
             .select("notification_id", "user_id", "cohort_id", "artist_id",
                     (F.col("links") * F.col("plays")).alias("weight")))
 
 
-def cohort_audience(targets: DataFrame, cohorts: DataFrame) -> DataFrame:
+def cohort_audience(targets: DataFrame, cohorts: DataFrame, small: bool = False) -> DataFrame:
     """Every member of each routed cohort, once: (notification_id, user_id, cohort_id, artist_id)."""
-    routes = F.broadcast(targets.select("notification_id", "artist_id", "cohort_id").distinct())
+    routes = broadcast_when(targets.select("notification_id", "artist_id", "cohort_id").distinct(), small)
     return (cohorts.join(routes, "cohort_id")
             .select("notification_id", "user_id", "cohort_id", "artist_id"))
 
@@ -55,9 +61,10 @@ def audience_members(audience: DataFrame, notification_ids: DataFrame) -> DataFr
     """Distinct (notification_id, user_id, artist_id) of chosen notifications.
 
     `notification_ids` is a table with a `notification_id` column; it is used
-    as a semi-join, so the filter stays distributed however many are chosen.
+    as a semi-join (broadcast when the list is small), so the filter stays
+    distributed however many are chosen.
     """
-    chosen = F.broadcast(notification_ids.select("notification_id").distinct())
+    chosen = broadcast_if_small(notification_ids.select("notification_id").distinct())
     return (audience.join(chosen, "notification_id", "left_semi")
             .select("notification_id", "user_id", "artist_id").distinct())
 
@@ -79,9 +86,10 @@ def audience_sizes(clean_links: DataFrame, targets: DataFrame, cohort_aud: DataF
 
 
 def notifications_without_audience(clean_links: DataFrame, top_artists: DataFrame,
-                                   clean_clicks: DataFrame) -> DataFrame:
+                                   clean_clicks: DataFrame, small: bool = False) -> DataFrame:
     """Linked notifications none of whose artists tops a cohort: (notification_id, artists, clicks)."""
-    routed = clean_links.join(F.broadcast(top_artists.select("artist_id").distinct()), "artist_id", "left_semi") \
+    routed = clean_links.join(broadcast_when(top_artists.select("artist_id").distinct(), small),
+                              "artist_id", "left_semi") \
         .select("notification_id").distinct()
     lonely = (clean_links.join(routed, "notification_id", "left_anti")
               .groupBy("notification_id").agg(F.count_distinct("artist_id").alias("artists")))

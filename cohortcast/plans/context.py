@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import cleaning, cohorts as coh, evaluation as ev, listening, targeting as tg
+from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS
 from cohortcast.sources.raw import RawInputs, read_inputs
 
 
@@ -61,16 +62,34 @@ class Listening:
     def reach(self) -> DataFrame:
         return listening.artist_listener_reach(self.credits)
 
-    def with_cohorts(self, cohorts: DataFrame) -> "Targeting":
-        return Targeting(self, cohorts)
+    def with_cohorts(self, cohorts: DataFrame, max_cohorts: int | None = None) -> "Targeting":
+        return Targeting(self, cohorts, max_cohorts)
 
 
 class Targeting:
-    """Everything targeting and evaluation derive from a cohort table (user_id, cohort_id)."""
+    """Everything targeting and evaluation derive from a cohort table (user_id, cohort_id).
 
-    def __init__(self, listening_: Listening, cohorts: DataFrame):
+    `max_cohorts`, when given, is a proven bound on the number of distinct
+    cohort ids (k for a k-means clustering). It lets tables keyed by cohort,
+    and routing tables, be broadcast without counting them.
+    """
+
+    def __init__(self, listening_: Listening, cohorts: DataFrame, max_cohorts: int | None = None):
         self.listening = listening_
         self.cohorts = cohorts
+        self.max_cohorts = max_cohorts
+
+    @cached_property
+    def cohort_tables_small(self) -> bool:
+        return self.max_cohorts is not None and self.max_cohorts <= DEFAULT_BROADCAST_ROWS
+
+    @cached_property
+    def routes_small(self) -> bool:
+        if not self.cohort_tables_small:
+            return False
+        # Bounded count over the small base table of notification links.
+        limit = DEFAULT_BROADCAST_ROWS // max(1, self.max_cohorts)
+        return self.listening.notification_links.limit(limit + 1).count() <= limit
 
     @cached_property
     def cohort_plays(self) -> DataFrame:
@@ -90,11 +109,11 @@ class Targeting:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return coh.assign_artists(self.cohorts, self.top_artists)
+        return coh.assign_artists(self.cohorts, self.top_artists, self.cohort_tables_small)
 
     @cached_property
     def merged(self) -> DataFrame:
-        return coh.merge_cohorts(self.top_artists)
+        return coh.merge_cohorts(self.top_artists, self.cohort_tables_small)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -102,15 +121,16 @@ class Targeting:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return tg.route_notifications(self.listening.notification_links, self.top_artists)
+        return tg.route_notifications(self.listening.notification_links, self.top_artists,
+                                      self.cohort_tables_small)
 
     @cached_property
     def listener_audience(self) -> DataFrame:
-        return tg.listener_audience(self.targets, self.artist_plays)
+        return tg.listener_audience(self.targets, self.artist_plays, self.routes_small)
 
     @cached_property
     def cohort_audience(self) -> DataFrame:
-        return tg.cohort_audience(self.targets, self.cohorts)
+        return tg.cohort_audience(self.targets, self.cohorts, self.routes_small)
 
     @cached_property
     def matched(self) -> DataFrame:

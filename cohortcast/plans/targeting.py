@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cohortcast.functions.dates import parse_log_day, utc_day
 from cohortcast.operators import evaluation as ev, targeting as tg, training, vectors
+from cohortcast.operators.joins import broadcast_if_small
 from cohortcast.operators.training import ClusterSettings, TasteSettings
 from cohortcast.plans.context import Listening, Targeting
 from cohortcast.plans.training import train_and_write_cohorts
@@ -88,7 +89,7 @@ def run_targeting(raw: RawInputs, out_dir: str, top_n: int = 5,
     """
     lis = _listening_with_staged_counts(raw, out_dir)
     cohorts = train_and_write_cohorts(lis.counts, out_dir, taste, clusters)
-    t = lis.with_cohorts(cohorts)
+    t = lis.with_cohorts(cohorts, clusters.k)
     t.artist_plays.persist()
     try:
         export_assignments(t.assignments, os.path.join(out_dir, "assignments"))
@@ -112,7 +113,7 @@ def run_targeting_per_user(raw: RawInputs, out_dir: str, top_n: int = 5,
     spark = raw.plays.sparkSession
     lis = _listening_with_staged_counts(raw, out_dir)
     cohorts = train_and_write_cohorts(lis.counts, out_dir, taste, clusters)
-    t = lis.with_cohorts(cohorts)
+    t = lis.with_cohorts(cohorts, clusters.k)
     stage(t.merged, os.path.join(out_dir, "merged_cohorts"))
     top = stage(t.top_per_user(top_n), os.path.join(out_dir, "top_ctr_per_user"))
     write_csv(top, os.path.join(out_dir, "top_ctr_per_user_csv"), single_file=True)
@@ -137,7 +138,7 @@ def run_time_split(raw: RawInputs, out_dir: str, cutoff: str = "2026-03-16",
                           notification_artists=raw.notification_artists, notification_clicks=test_clicks)
     lis = _listening_with_staged_counts(train_raw, out_dir)
     cohorts = train_and_write_cohorts(lis.counts, out_dir, taste, clusters)
-    return lis.with_cohorts(cohorts).ctr_per_user
+    return lis.with_cohorts(cohorts, clusters.k).ctr_per_user
 
 
 def run_k_sweep(raw: RawInputs, out_dir: str, ks: tuple[int, ...] = (10, 30, 100, 300), top_n: int = 5,
@@ -163,7 +164,7 @@ def run_k_sweep(raw: RawInputs, out_dir: str, ks: tuple[int, ...] = (10, 30, 100
             assigned = training.cluster_vectors(scaled, "user_index", "scaled", settings)
             cohorts = stage(assigned.join(scaled.select("user_index", "user_id"), "user_index")
                             .select("user_id", "cohort_id"), os.path.join(out_dir, f"cohorts_k{k}"))
-            mean = ev.mean_rate(lis.with_cohorts(cohorts).top_per_user(top_n)).first()
+            mean = ev.mean_rate(lis.with_cohorts(cohorts, k).top_per_user(top_n)).first()
             used = cohorts.select("cohort_id").distinct().count()
             rows.append((k, used, mean["notifications"], mean["mean_ctr_pct"]))
     finally:
@@ -175,7 +176,7 @@ def run_k_sweep(raw: RawInputs, out_dir: str, ks: tuple[int, ...] = (10, 30, 100
 
 def baseline_recipients(lis: Listening) -> DataFrame:
     """Each notification reaches, once, every user whose own top artist it features."""
-    links = F.broadcast(lis.notification_links.select("notification_id", "artist_id").distinct())
+    links = broadcast_if_small(lis.notification_links.select("notification_id", "artist_id").distinct())
     return lis.user_top_artist.join(links, "artist_id").select("notification_id", "user_id")
 
 

@@ -40,8 +40,11 @@ def test_no_python_or_cartesian_nodes(spark, sf001, fn):
 def test_targeting_plan(spark, sf001):
     lis = Listening.from_folder(spark, sf001)
     cohorts = lis.user_top_artist.selectExpr("user_id", "cast(pmod(artist_id, 7) as int) as cohort_id")
-    t = lis.with_cohorts(cohorts)
+    t = lis.with_cohorts(cohorts, max_cohorts=7)
     for df in (t.ctr_play_weighted, t.ctr_per_user, t.listener_audience, t.profile):
         assert_clean_plan(df)
+    # With a proven bound on cohorts, the routing table is broadcast to the user-sized side.
+    assert t.routes_small
+    assert "BroadcastHashJoin" in plan_text(t.cohort_audience)
     # The user-keyed favourite-artist step is an aggregate, not a window.
     assert "Window" not in plan_text(lis.user_top_artist)
