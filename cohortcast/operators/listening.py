@@ -32,9 +32,14 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame) -> DataFrame:
     Each play of a song credits each of its link rows once: duets credit
     every artist in full, repeated link rows credit repeatedly, songs
     without links credit nobody.
+
+    The (already pre-aggregated) counts are hash-partitioned by user once;
+    with the broadcast link table the result stays partitioned by user, so
+    the per-user favourite and joins to the cohort table need no further
+    shuffle of credits.
     """
     links = broadcast_if_small(link_multiplicity(clean_links))
-    return (counts.join(links, "song_id")
+    return (counts.repartition("user_id").join(links, "song_id")
             .groupBy("user_id", "artist_id")
             .agg(F.sum(F.col("plays") * F.col("link_rows")).alias("plays")))
 
