@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import utc_day, utc_hour_start
-from cohortcast.operators.joins import broadcast_if_small
+from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def play_counts(clean_plays: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def link_multiplicity(clean_links: DataFrame) -> DataFrame:
     return clean_links.groupBy("song_id", "artist_id").agg(F.count(F.lit(1)).alias("link_rows"))
 
 
-def credit_artists(counts: DataFrame, clean_links: DataFrame) -> DataFrame:
+def credit_artists(counts: DataFrame, clean_links: DataFrame,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Credits per (user_id, artist_id) from play counts and cleaned song links.
 
     Each play of a song credits each of its link rows once: duets credit
@@ -36,9 +37,11 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame) -> DataFrame:
     The (already pre-aggregated) counts are hash-partitioned by user once;
     with the broadcast link table the result stays partitioned by user, so
     the per-user favourite and joins to the cohort table need no further
-    shuffle of credits.
+    shuffle of credits. A link table above `max_broadcast_rows` is joined by
+    shuffle instead, where adaptive execution splits the hit song's skewed
+    partition.
     """
-    links = broadcast_if_small(link_multiplicity(clean_links))
+    links = broadcast_if_small(link_multiplicity(clean_links), max_broadcast_rows)
     return (counts.repartition("user_id").join(links, "song_id")
             .groupBy("user_id", "artist_id")
             .agg(F.sum(F.col("plays") * F.col("link_rows")).alias("plays")))
