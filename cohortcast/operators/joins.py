@@ -16,15 +16,52 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast when it has at most `max_rows` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows.
 
     The check runs a bounded count (it stops after `max_rows + 1` rows), so
     it costs one small job on the lookup side only.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+# Share of the big side's rows from which a key counts as hot.
+HOT_KEY_SHARE = 0.001
+# Salt buckets that split one hot key's rows when its lookup rows are too many to broadcast.
+SALT_BUCKETS = 64
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, key: str, hot_share: float = HOT_KEY_SHARE,
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner equi-join on `key` that keeps hot keys of `big` out of single shuffle partitions.
+
+    Hot keys (at least `hot_share` of `big`'s rows) come from one
+    frequent-items pass over `big`; there are at most 1 / `hot_share` of
+    them. Their rows join the matching `small` rows by broadcast when those
+    fit `max_broadcast_rows`, else by a salted join: each hot row goes to
+    one of `salt_buckets` buckets and the matching `small` rows are copied to
+    every bucket. All other keys join by an ordinary shuffle join.
+    """
+    support = max(hot_share, 1e-4)
+    hot = [v for v in big.stat.freqItems([key], support).collect()[0][0] if v is not None]
+    if not hot:
+        return big.join(small, key)
+    is_hot = F.col(key).isin(hot)
+    cold = big.where(~is_hot).join(small.where(~is_hot), key)
+    hot_small = small.where(is_hot)
+    if fits_broadcast(hot_small, max_broadcast_rows):
+        hot_rows = big.where(is_hot).join(F.broadcast(hot_small), key)
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets))
+        buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+        hot_rows = (big.where(is_hot).withColumn("_salt", salt)
+                    .join(hot_small.withColumn("_salt", buckets), [key, "_salt"]).drop("_salt"))
+    return cold.unionByName(hot_rows.select(*cold.columns))
 
 
 def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:

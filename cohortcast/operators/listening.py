@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import utc_day, utc_hour_start
-from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_split_join
 
 
 def play_counts(clean_plays: DataFrame) -> DataFrame:
@@ -38,11 +38,15 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame,
     with the broadcast link table the result stays partitioned by user, so
     the per-user favourite and joins to the cohort table need no further
     shuffle of credits. A link table above `max_broadcast_rows` is joined by
-    shuffle instead, where adaptive execution splits the hit song's skewed
-    partition.
+    a skew-aware shuffle join instead: hot songs are split off and joined on
+    their own, so the hit song never lands in one shuffle partition.
     """
-    links = broadcast_if_small(link_multiplicity(clean_links), max_broadcast_rows)
-    return (counts.repartition("user_id").join(links, "song_id")
+    links = link_multiplicity(clean_links)
+    if fits_broadcast(links, max_broadcast_rows):
+        joined = counts.repartition("user_id").join(F.broadcast(links), "song_id")
+    else:
+        joined = skew_split_join(counts, links, "song_id", max_broadcast_rows=max_broadcast_rows)
+    return (joined
             .groupBy("user_id", "artist_id")
             .agg(F.sum(F.col("plays") * F.col("link_rows")).alias("plays")))
 

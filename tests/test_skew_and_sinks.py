@@ -62,3 +62,14 @@ def test_sinks_round_trip_and_overwrite(spark, scratch):
     back = spark.read.parquet(os.path.join(scratch, "by_id")).select("notification_id", "user_id")
     assert rows_of(back.collect()) == rows_of(df.collect())
     assert back.where(F.col("notification_id") == 2).count() == 2
+
+
+def test_skew_split_join_salts_when_hot_rows_are_many(spark):
+    from cohortcast.operators.joins import skew_split_join
+    counts = skewed_counts(spark)
+    # Made-up links: the hit song has many link rows, so its side cannot be broadcast under a tiny bound.
+    links_rows = [("hit", a) for a in range(20)] + [(f"s{i}", i % 5) for i in range(50)]
+    links = spark.createDataFrame(links_rows, "song_id string, artist_id long")
+    joined = skew_split_join(counts, links, "song_id", max_broadcast_rows=5, salt_buckets=8)
+    plain = counts.join(links, "song_id")
+    assert rows_of(joined.select(*plain.columns).collect()) == rows_of(plain.collect())
