@@ -5,8 +5,8 @@ Every function takes the cohort table (user_id, cohort_id) as an argument,
 whether it was learned by `cohortcast.operators.training` or supplied by
 the caller. Tables keyed by cohort hold one row per cohort; when the caller
 knows the number of cohorts is bounded (k centres) it passes `small=True`
-and they are broadcast. Otherwise the joins carry no hint and adaptive
-execution decides at runtime. Tables keyed by user stay shuffle joins.
+and they are broadcast. Otherwise joins of user-sized tables to them split
+hot cohorts off (`lookup_join`). Tables keyed by user stay shuffle joins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import broadcast_when
+from cohortcast.operators.joins import broadcast_when, lookup_join
 from cohortcast.operators.listening import top_by_plays
 
 
@@ -44,8 +44,8 @@ def assign_artists(cohorts: DataFrame, top_artists: DataFrame, small: bool = Fal
     Members who never played the artist get it too; users of cohorts
     without a top artist are absent.
     """
-    top = broadcast_when(top_artists.select("cohort_id", "artist_id"), small)
-    return cohorts.join(top, "cohort_id").select("user_id", "cohort_id", "artist_id")
+    top = top_artists.select("cohort_id", "artist_id")
+    return lookup_join(cohorts, top, "cohort_id", small).select("user_id", "cohort_id", "artist_id")
 
 
 def merge_cohorts(top_artists: DataFrame, small: bool = False) -> DataFrame:

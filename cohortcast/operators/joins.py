@@ -36,31 +36,34 @@ HOT_KEY_SHARE = 0.001
 SALT_BUCKETS = 64
 
 
-def skew_split_join(big: DataFrame, small: DataFrame, key: str, hot_share: float = HOT_KEY_SHARE,
+def skew_split_join(big: DataFrame, small: DataFrame, key: str | list[str], hot_share: float = HOT_KEY_SHARE,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Inner equi-join on `key` that keeps hot keys of `big` out of single shuffle partitions.
-
-    Hot keys (at least `hot_share` of `big`'s rows) come from one
-    frequent-items pass over `big`; there are at most 1 / `hot_share` of
-    them. Their rows join the matching `small` rows by broadcast when those
-    fit `max_broadcast_rows`, else by a salted join: each hot row goes to
-    one of `salt_buckets` buckets and the matching `small` rows are copied to
-    every bucket. All other keys join by an ordinary shuffle join.
+    """Inner equi-join on `key` (a column or a list) that keeps hot keys of `big`
+    out of single shuffle partitions.
+
+    Hot values of the first key column (at least `hot_share` of `big`'s
+    rows) come from one frequent-items pass over `big`; there are at most
+    1 / `hot_share` of them. Their rows join the matching `small` rows by
+    broadcast when those fit `max_broadcast_rows`, else by a salted join:
+    each hot row goes to one of `salt_buckets` buckets and the matching
+    `small` rows are copied to every bucket. All other keys join by an
+    ordinary shuffle join.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     support = max(hot_share, 1e-4)
-    hot = [v for v in big.stat.freqItems([key], support).collect()[0][0] if v is not None]
+    hot = [v for v in big.stat.freqItems([keys[0]], support).collect()[0][0] if v is not None]
     if not hot:
-        return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    cold = big.where(~is_hot).join(small.where(~is_hot), key)
+        return big.join(small, keys)
+    is_hot = F.col(keys[0]).isin(hot)
+    cold = big.where(~is_hot).join(small.where(~is_hot), keys)
     hot_small = small.where(is_hot)
     if fits_broadcast(hot_small, max_broadcast_rows):
-        hot_rows = big.where(is_hot).join(F.broadcast(hot_small), key)
+        hot_rows = big.where(is_hot).join(F.broadcast(hot_small), keys)
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets))
         buckets = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
         hot_rows = (big.where(is_hot).withColumn("_salt", salt)
-                    .join(hot_small.withColumn("_salt", buckets), [key, "_salt"]).drop("_salt"))
+                    .join(hot_small.withColumn("_salt", buckets), keys + ["_salt"]).drop("_salt"))
     return cold.unionByName(hot_rows.select(*cold.columns))
 
 
@@ -71,3 +74,15 @@ def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:
     broadcast it after measuring it at runtime.
     """
     return F.broadcast(df) if bounded else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str | list[str], bounded: bool) -> DataFrame:
+    """Join a large table to a lookup table keyed by few values (cohorts, notifications).
+
+    With a proven bound the lookup side is broadcast; without one, hot key
+    values of the large side are split off (`skew_split_join`), since one
+    cohort may hold a third of all users.
+    """
+    if bounded:
+        return big.join(F.broadcast(small), key)
+    return skew_split_join(big, small, key)

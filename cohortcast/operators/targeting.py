@@ -11,9 +11,9 @@ whose top artist it features. Two audiences follow from a routing:
 Routing tables hold at most (notification link rows x cohorts) rows. They
 are derived from the whole credit pipeline, so counting them would run it
 twice; instead the caller passes `small=True` when that product is known to
-be small (the number of cohorts is bounded by k). Without it the joins
-carry no hint and adaptive execution decides at runtime. The user-sized
-side is never broadcast.
+be small (the number of cohorts is bounded by k), and they are broadcast.
+Without it, joins of user-sized tables to them split hot cohorts off
+(`lookup_join`). The user-sized side is never broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import broadcast_if_small, broadcast_when
+from cohortcast.operators.joins import broadcast_if_small, broadcast_when, lookup_join
 
 
 def route_notifications(clean_links: DataFrame, top_artists: DataFrame, small: bool = False) -> DataFrame:
@@ -44,16 +44,15 @@ def listener_audience(targets: DataFrame, artist_plays: DataFrame, small: bool =
     Columns notification_id, user_id, cohort_id, artist_id, weight with
     weight = links(n, a) x credits(u, a).
     """
-    routes = broadcast_when(_routes_with_links(targets), small)
-    return (artist_plays.join(routes, ["cohort_id", "artist_id"])
+    return (lookup_join(artist_plays, _routes_with_links(targets), ["cohort_id", "artist_id"], small)
             .select("notification_id", "user_id", "cohort_id", "artist_id",
                     (F.col("links") * F.col("plays")).alias("weight")))
 
 
 def cohort_audience(targets: DataFrame, cohorts: DataFrame, small: bool = False) -> DataFrame:
     """Every member of each routed cohort, once: (notification_id, user_id, cohort_id, artist_id)."""
-    routes = broadcast_when(targets.select("notification_id", "artist_id", "cohort_id").distinct(), small)
-    return (cohorts.join(routes, "cohort_id")
+    routes = targets.select("notification_id", "artist_id", "cohort_id").distinct()
+    return (lookup_join(cohorts, routes, "cohort_id", small)
             .select("notification_id", "user_id", "cohort_id", "artist_id"))
 
 

@@ -94,3 +94,10 @@ def test_notifications_without_audience(case):
     lonely = tg.notifications_without_audience(case.listening.notification_links, case.top_artists,
                                                case.listening.clicks)
     assert rows(lonely, "notification_id", "artists", "clicks") == [(500, 1, 1)]
+
+
+def test_bounded_and_unbounded_cohorts_agree(case, spark):
+    bounded = case.listening.with_cohorts(case.cohorts, max_cohorts=5)
+    assert bounded.routes_small and not case.routes_small
+    for attr in ("ctr_per_user", "ctr_play_weighted", "assignments", "listener_audience"):
+        assert sorted(map(tuple, getattr(bounded, attr).collect())) == sorted(map(tuple, getattr(case, attr).collect()))
