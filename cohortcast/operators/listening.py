@@ -34,16 +34,14 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame,
     every artist in full, repeated link rows credit repeatedly, songs
     without links credit nobody.
 
-    The (already pre-aggregated) counts are hash-partitioned by user once;
-    with the broadcast link table the result stays partitioned by user, so
-    the per-user favourite and joins to the cohort table need no further
-    shuffle of credits. A link table above `max_broadcast_rows` is joined by
-    a skew-aware shuffle join instead: hot songs are split off and joined on
-    their own, so the hit song never lands in one shuffle partition.
+    The pre-aggregated counts meet a broadcast link table when it fits
+    `max_broadcast_rows`; above that, a skew-aware shuffle join splits hot
+    songs off and joins them on their own, so the hit song never lands in
+    one shuffle partition.
     """
     links = link_multiplicity(clean_links)
     if fits_broadcast(links, max_broadcast_rows):
-        joined = counts.repartition("user_id").join(F.broadcast(links), "song_id")
+        joined = counts.join(F.broadcast(links), "song_id")
     else:
         joined = skew_split_join(counts, links, "song_id", max_broadcast_rows=max_broadcast_rows)
     return (joined
