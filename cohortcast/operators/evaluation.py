@@ -15,7 +15,7 @@ clicker in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -119,3 +119,38 @@ def recall(clean_clicks: DataFrame, cohort_aud: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clickers"),
                  F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("reached"))
             .select("notification_id", "clickers", "reached", ctr_pct("reached", "clickers").alias("recall_pct")))
+
+
+def adjusted_rand_index(first: DataFrame, second: DataFrame, id_col: str = "user_id",
+                        label_col: str = "cohort_id") -> DataFrame:
+    """Agreement of two groupings of the same ids (Hubert and Arabie's adjusted Rand index).
+
+    Only ids present in both count. The contingency table (one row per pair
+    of labels, at most groups x groups rows) is one aggregate over the joined
+    assignments; label totals come from windows over that small table, using
+    sum_i C(a_i, 2) = sum over cells of n_ij (a_i - 1) / 2. Returns one row:
+    ids, groups_first, groups_second, ari (null below two ids or when both
+    groupings are trivial).
+    """
+    pairs = (first.select(id_col, F.col(label_col).alias("a"))
+             .join(second.select(id_col, F.col(label_col).alias("b")), id_col))
+    cells = (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("n"))
+             .withColumn("row_total", F.sum("n").over(Window.partitionBy("a")))
+             .withColumn("col_total", F.sum("n").over(Window.partitionBy("b"))))
+    half = F.lit(0.5)
+    sums = cells.agg(
+        F.sum(F.col("n") * (F.col("n") - 1) * half).alias("index"),
+        F.sum(F.col("n") * (F.col("row_total") - 1) * half).alias("sum_a"),
+        F.sum(F.col("n") * (F.col("col_total") - 1) * half).alias("sum_b"),
+        F.sum("n").alias("ids"),
+        F.count_distinct("a").alias("groups_first"),
+        F.count_distinct("b").alias("groups_second"))
+    pairs_total = F.col("ids") * (F.col("ids") - 1) * half
+    expected = F.col("sum_a") * F.col("sum_b") / pairs_total
+    maximum = (F.col("sum_a") + F.col("sum_b")) * half
+    ari = F.when((F.col("ids") >= 2) & (maximum != expected),
+                 (F.col("index") - expected) / (maximum - expected))
+    return sums.select(F.coalesce(F.col("ids"), F.lit(0)).cast("bigint").alias("ids"),
+                       F.col("groups_first").cast("bigint").alias("groups_first"),
+                       F.col("groups_second").cast("bigint").alias("groups_second"),
+                       ari.alias("ari"))

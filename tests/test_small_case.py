@@ -101,3 +101,36 @@ def test_bounded_and_unbounded_cohorts_agree(case, spark):
     assert bounded.routes_small and not case.routes_small
     for attr in ("ctr_per_user", "ctr_play_weighted", "assignments", "listener_audience"):
         assert sorted(map(tuple, getattr(bounded, attr).collect())) == sorted(map(tuple, getattr(case, attr).collect()))
+
+
+def brute_ari(a, b):
+    from collections import Counter
+    from math import comb
+    n = len(a)
+    cells = Counter(zip(a, b))
+    index = sum(comb(v, 2) for v in cells.values())
+    sa = sum(comb(v, 2) for v in Counter(a).values())
+    sb = sum(comb(v, 2) for v in Counter(b).values())
+    expected = sa * sb / comb(n, 2)
+    return (index - expected) / ((sa + sb) / 2 - expected)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_adjusted_rand_index_matches_brute_force(spark, seed):
+    import random
+    rng = random.Random(seed)
+    ids = [f"user{i}" for i in range(200)]
+    a = [rng.randrange(5) for _ in ids]
+    b = [x if rng.random() < 0.6 else rng.randrange(7) for x in a]
+    first = spark.createDataFrame(list(zip(ids, a)), "user_id string, cohort_id int")
+    # The second grouping misses ten ids: only shared ids count.
+    second = spark.createDataFrame(list(zip(ids, b))[10:], "user_id string, cohort_id int")
+    got = ev.adjusted_rand_index(first, second).first()
+    assert got["ids"] == 190
+    assert got["ari"] == pytest.approx(brute_ari(a[10:], b[10:]))
+
+
+def test_adjusted_rand_index_of_identical_groupings(spark):
+    g = spark.createDataFrame([(f"u{i}", i % 4) for i in range(40)], "user_id string, cohort_id int")
+    relabelled = g.selectExpr("user_id", "cohort_id + 10 as cohort_id")
+    assert ev.adjusted_rand_index(g, relabelled).first()["ari"] == pytest.approx(1.0)
