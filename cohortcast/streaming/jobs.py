@@ -7,9 +7,10 @@ DataFrame. State lives in Spark's state store and is checkpointed, so a
 restart resumes without losing or double-counting rows; outputs are written
 idempotently per micro-batch (see `cohortcast.streaming.sinks`).
 
-Event-time jobs use a watermark so that state for hours or days closed long
-ago is dropped. The lateness rule is explicit and per row: a row whose log
-day lies more than one day after its event day is dropped as too late.
+Event-time jobs append each hour or day once the watermark closes it and
+drop its state then; their final table adds the windows still open in the
+checkpointed state. The lateness rule is explicit and per row: a row whose
+log day lies more than one day after its event day is dropped as too late.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.dates import epoch_timestamp, parse_log_day, utc_day
+from cohortcast.functions.dates import epoch_timestamp, log_day_is_valid, parse_log_day, utc_day, utc_hour_start
 from cohortcast.operators.listening import link_multiplicity
-from cohortcast.streaming.sinks import latest_values, read_snapshots, run_to_end, start_snapshots
+from cohortcast.streaming.sinks import (latest_values, open_window_state, read_snapshots, run_closed_windows,
+                                        run_to_end, start_snapshots)
 
 # How long past an hour or day the stream keeps its state open; beyond the
 # allowed one-day lateness plus the log's own day boundary.
@@ -111,42 +113,76 @@ def stream_first_clicks(click_stream: DataFrame, out_dir: str) -> DataFrame:
         ["notification_id", "user_id"], ["clicks", "first_day"])
 
 
-def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
-    """Plays per song and UTC event hour; too-late rows dropped, closed hours evicted.
+def _split_by_log_day(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """On-time rows with a valid log day, and those without one.
 
-    Each hour's count is emitted as it changes and its state is dropped once
-    the watermark passes it. Returns the latest count of every hour.
+    Only rows with a valid log day drive the watermark: their event time
+    follows the log. Rows without one may carry any event time and still
+    count, so they are kept apart and never close a window early.
     """
-    snaps, ckpt = _paths(out_dir)
-    hourly = (on_time(play_stream).withColumn("event_time", epoch_timestamp("ts"))
+    timed = on_time(plays)
+    valid = log_day_is_valid("date")
+    return timed.where(valid), timed.where(~valid)
+
+
+def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
+    """Plays per song and UTC event hour; too-late rows dropped.
+
+    Rows with a valid log day are counted per hour under a watermark: each
+    hour is appended to the output once the watermark closes it, and its
+    state is dropped then. Rows without a log day keep running counts per
+    hour in a second, small stream. The returned table is the final count of
+    every hour: closed hours, hours still open in the checkpointed state,
+    and the counts of rows without a log day.
+    """
+    dated, undated = _split_by_log_day(play_stream)
+    ckpt = os.path.join(out_dir, "checkpoint")
+    hourly = (dated.withColumn("event_time", epoch_timestamp("ts"))
               .withWatermark("event_time", STATE_WATERMARK)
               .groupBy("song_id", F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("plays"))
               .select("song_id", F.col("w.start").alias("hour_start"), "plays"))
-    run_to_end(start_snapshots(hourly, snaps, ckpt))
+    run_closed_windows(hourly, os.path.join(out_dir, "closed"), ckpt)
+    undated_counts = (undated.groupBy("song_id", utc_hour_start("ts").alias("hour_start"))
+                      .agg(F.count(F.lit(1)).alias("plays")))
+    snaps, undated_ckpt = _paths(os.path.join(out_dir, "undated"))
+    run_to_end(start_snapshots(undated_counts, snaps, undated_ckpt))
     spark = play_stream.sparkSession
-    return latest_values(read_snapshots(spark, snaps, "song_id string, hour_start timestamp, plays bigint"),
-                         ["song_id", "hour_start"], ["plays"])
+    schema = "song_id string, hour_start timestamp, plays bigint"
+    parts = (spark.read.schema(schema).parquet(os.path.join(out_dir, "closed"))
+             .unionByName(open_window_state(spark, ckpt, schema))
+             .unionByName(latest_values(read_snapshots(spark, snaps, schema), ["song_id", "hour_start"], ["plays"])))
+    return parts.groupBy("song_id", "hour_start").agg(F.sum("plays").alias("plays"))
 
 
 def stream_daily_active_listeners(play_stream: DataFrame, out_dir: str) -> DataFrame:
     """Distinct listeners and plays per UTC event day; too-late rows dropped.
 
-    The stream keeps a running play count per (day, listener); a day's
-    listeners are its keys, its plays their sum. State of days behind the
-    watermark is dropped.
+    Rows with a valid log day are counted per (day, listener) under a
+    watermark, each pair appended once its day closes. Rows without a log
+    day keep running counts per (day, listener) in a second stream. A day's
+    listeners are its distinct pairs, its plays their sum.
     """
-    snaps, ckpt = _paths(out_dir)
-    per_listener = (on_time(play_stream).withColumn("event_time", epoch_timestamp("ts"))
+    dated, undated = _split_by_log_day(play_stream)
+    ckpt = os.path.join(out_dir, "checkpoint")
+    per_listener = (dated.withColumn("event_time", epoch_timestamp("ts"))
                     .withWatermark("event_time", STATE_WATERMARK)
-                    .groupBy(F.window("event_time", "1 day").alias("w"), "user_id")
+                    .groupBy("user_id", F.window("event_time", "1 day").alias("w"))
                     .agg(F.count(F.lit(1)).alias("plays"))
-                    .select(utc_day(F.unix_seconds(F.col("w.start"))).alias("day"), "user_id", "plays"))
-    run_to_end(start_snapshots(per_listener, snaps, ckpt))
+                    .select("user_id", F.col("w.start").alias("day_start"), "plays"))
+    run_closed_windows(per_listener, os.path.join(out_dir, "closed"), ckpt)
+    undated_counts = (undated.groupBy("user_id", F.timestamp_seconds(
+        F.col("ts") - F.pmod(F.col("ts"), F.lit(86400))).alias("day_start")).agg(F.count(F.lit(1)).alias("plays")))
+    snaps, undated_ckpt = _paths(os.path.join(out_dir, "undated"))
+    run_to_end(start_snapshots(undated_counts, snaps, undated_ckpt))
     spark = play_stream.sparkSession
-    current = latest_values(read_snapshots(spark, snaps, "day date, user_id string, plays bigint"),
-                            ["day", "user_id"], ["plays"])
-    return current.groupBy("day").agg(F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"))
+    schema = "user_id string, day_start timestamp, plays bigint"
+    pairs = (spark.read.schema(schema).parquet(os.path.join(out_dir, "closed"))
+             .unionByName(open_window_state(spark, ckpt, schema))
+             .unionByName(latest_values(read_snapshots(spark, snaps, schema), ["user_id", "day_start"], ["plays"])))
+    per_pair = (pairs.groupBy(utc_day(F.unix_seconds("day_start")).alias("day"), "user_id")
+                .agg(F.sum("plays").alias("plays")))
+    return per_pair.groupBy("day").agg(F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"))
 
 
 def click_ingest_stream(click_stream: DataFrame, out_dir: str) -> DataFrame:

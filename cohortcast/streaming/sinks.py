@@ -53,3 +53,36 @@ def latest_values(snapshots: DataFrame, keys: list[str], values: list[str]) -> D
     """Per key, the values written by the newest micro-batch."""
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("v")
     return snapshots.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+
+
+def run_closed_windows(windowed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Append each window's row to Parquet files once the watermark closes it.
+
+    The file sink commits every micro-batch in its own log, so a restart
+    neither loses nor repeats rows.
+    """
+    query = (windowed.writeStream.outputMode("append").format("parquet")
+             .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+
+
+def open_window_state(spark: SparkSession, checkpoint_dir: str, schema: str) -> DataFrame:
+    """Windows a streaming aggregation still holds open, read from its checkpointed state.
+
+    Uses the state data source: one row per open (key, window) with the
+    running aggregate. Returns the key columns, the window start and the
+    aggregate value, in that order, under the names of `schema`.
+    """
+    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    try:
+        state = spark.read.format("statestore").load(checkpoint_dir)
+    except Exception as e:
+        if "STATE_STORE" in str(e) or "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+    key_fields = [f.name for f in state.schema["key"].dataType.fields]
+    value_field = state.schema["value"].dataType.fields[0].name
+    cols = [F.col(f"key.{k}") for k in key_fields if k != "window"]
+    cols += [F.col("key.window.start"), F.col(f"value.{value_field}")]
+    return state.select(*[c.alias(n) for c, n in zip(cols, names)])

@@ -102,3 +102,27 @@ def test_stream_first_clicks_and_rates(spark, data_root, scratch):
                                      os.path.join(scratch, "rates"))
     # Every recipient here clicked, so every rate is 100 %.
     assert {r["ctr_pct"] for r in rates.collect()} == {100.0}
+
+
+def test_hourly_stream_restart_in_log_order(spark, data_root, scratch):
+    plays = raw_plays(spark, data_root)
+    src = os.path.join(scratch, "src")
+    # Files arrive in log order; rows without a log day come with the first file.
+    cuts = [F.col("date").isNull() | (F.col("date") < "20260312"),
+            (F.col("date") >= "20260312") & (F.col("date") < "20260322"),
+            F.col("date") >= "20260322"]
+    files = []
+    for i, cut in enumerate(cuts):
+        path = os.path.join(src, f"part{i}")
+        plays.where(cut).coalesce(1).write.parquet(path)
+        files.append(path)
+    out = os.path.join(scratch, "out")
+    watched = stage_files(files, 2)
+    jobs.stream_hourly_song_plays(read_stream(spark, watched, "plays", max_files_per_trigger=1), out)
+    stage_files(files, 3)
+    final = jobs.stream_hourly_song_plays(read_stream(spark, watched, "plays", max_files_per_trigger=1), out)
+    want = listening.hourly_song_plays(jobs.on_time(plays))
+    assert rows_of(final.collect()) == rows_of(want.collect())
+    # Closed hours were written once each, however many restarts.
+    closed = spark.read.parquet(os.path.join(out, "closed"))
+    assert closed.count() == closed.select("song_id", "hour_start").distinct().count()
