@@ -15,4 +15,14 @@ cells AS (SELECT (generate_subscripts(embedding, 1) - 1)::INT AS dim, unnest(emb
 SELECT dim, avg(x) AS mean, stddev_samp(x) AS std, count(*)::BIGINT AS vectors FROM cells GROUP BY dim
 """
 
-ORACLES = {"vector_column_stats": VECTOR_COLUMN_STATS_SQL}
+STANDARDIZE_VECTORS_SQL = f"""
+WITH {USABLE_CTE},
+cells AS (SELECT vec_id, (generate_subscripts(embedding, 1) - 1)::INT AS dim, unnest(embedding)::DOUBLE AS x
+          FROM usable),
+stats AS (SELECT dim, avg(x) AS mean, stddev_samp(x) AS std FROM cells GROUP BY dim)
+SELECT vec_id, list(CASE WHEN coalesce(std, 0) = 0 THEN 0.0 ELSE (x - mean) / std END ORDER BY dim) AS scaled
+FROM cells JOIN stats USING (dim)
+GROUP BY vec_id
+"""
+
+ORACLES = {"vector_column_stats": VECTOR_COLUMN_STATS_SQL, "standardize_vectors": STANDARDIZE_VECTORS_SQL}
