@@ -4,9 +4,9 @@ There is no log of deliveries, so "sent" always means "the targeting would
 have sent". Two rates are offered:
 
 * play-weighted: sent and clicked are weighted by links x credited plays
-  and by repeated clicks, as the batch job computes it; it can exceed 100 %;
+  and by repeated clicks; it can exceed 100 %;
 * per user: distinct clickers over distinct recipients, a true rate in
-  0..100 %, as the service's description defines it.
+  0..100 %.
 
 Clicks are collapsed per (notification, user) before they meet the
 audience, so a notification clicked a million times costs one row per

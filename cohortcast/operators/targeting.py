@@ -3,10 +3,11 @@
 A notification features one to three artists; it is routed to every cohort
 whose top artist it features. Two audiences follow from a routing:
 
-* the listener audience (the batch job's own rule): members of a routed
-  cohort who played the cohort's artist, weighted by links x credited plays;
-* the cohort audience (the documented rule): every member of a routed
-  cohort, once.
+* the listener audience: members of a routed cohort who played the
+  cohort's artist, weighted by links x credited plays (the play-weighted
+  rate counts these);
+* the cohort audience: every member of a routed cohort, once (the per-user
+  rate counts these).
 
 Routing tables hold at most (notification link rows x cohorts) rows. They
 are derived from the whole credit pipeline, so counting them would run it

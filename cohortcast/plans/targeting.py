@@ -80,7 +80,7 @@ def _listening_with_staged_counts(raw: RawInputs, out_dir: str) -> Listening:
 def run_targeting(raw: RawInputs, out_dir: str, top_n: int = 5,
                   taste: TasteSettings = TasteSettings(),
                   clusters: ClusterSettings = ClusterSettings()) -> DataFrame:
-    """The batch job with the play-weighted rate.
+    """The whole targeting job, scored with the play-weighted rate.
 
     Writes: cohorts; assignments (Parquet and one CSV); the top `top_n`
     rates (Parquet and one CSV); the audience of each top notification
@@ -104,7 +104,7 @@ def run_targeting(raw: RawInputs, out_dir: str, top_n: int = 5,
 def run_targeting_per_user(raw: RawInputs, out_dir: str, top_n: int = 5,
                            taste: TasteSettings = TasteSettings(),
                            clusters: ClusterSettings = ClusterSettings()) -> DataFrame:
-    """The batch job as documented: merged cohorts, every member targeted, per-user rate.
+    """The whole targeting job with merged cohorts, every member targeted and the per-user rate.
 
     Writes cohorts, merged cohorts with their artist, the top `top_n`
     per-user rates and their mean. Returns the top rates
@@ -181,12 +181,12 @@ def baseline_recipients(lis: Listening) -> DataFrame:
 
 
 def targeting_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The batch job on the folder's tables, play-weighted; outputs in the job folder."""
+    """The whole targeting job on the folder's tables, play-weighted; outputs in the job folder."""
     return run_targeting(read_inputs(spark, source_dir), job_folder(spark, "targeting_run"))
 
 
 def targeting_run_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documented job on the folder's tables, per-user rate; outputs in the job folder."""
+    """The whole targeting job on the folder's tables, per-user rate; outputs in the job folder."""
     return run_targeting_per_user(read_inputs(spark, source_dir), job_folder(spark, "targeting_run_per_user"))
 
 

@@ -2,7 +2,7 @@
 
 Every table is read with a fixed schema, never an inferred one: inference
 costs an extra pass over the data and binds columns by guesswork. Exports
-come either as Parquet or as headerless CSV (the service's original format);
+come either as Parquet or as headerless CSV (as the service exports them);
 both give the same columns and types.
 """
 

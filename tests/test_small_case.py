@@ -80,7 +80,7 @@ def test_top_and_mean(case):
     assert mean["mean_ctr_pct"] == pytest.approx((100 + 40 + 100 / 6 + 0) / 4)
 
 
-def test_readme_examples(spark):
+def test_rate_examples(spark):
     # A cohort of 100 users of whom 10 click gives 10 %; four users with two clickers give 50 %.
     audience = spark.createDataFrame([(1, f"user{i}") for i in range(100)] + [(2, x) for x in "ABCD"],
                                      "notification_id long, user_id string")
