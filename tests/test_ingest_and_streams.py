@@ -126,3 +126,26 @@ def test_hourly_stream_restart_in_log_order(spark, data_root, scratch):
     # Closed hours were written once each, however many restarts.
     closed = spark.read.parquet(os.path.join(out, "closed"))
     assert closed.count() == closed.select("song_id", "hour_start").distinct().count()
+
+
+def test_raw_ingest_writes_kept_and_rejected_rows(spark, data_root, scratch):
+    from functools import reduce
+
+    from cohortcast.sources.raw import RAW_TABLES, read_inputs
+    odd = f"{data_root}/odd"
+    raw = read_inputs(spark, odd)
+    counts = {r["table_name"]: r for r in ingest.ingest_raw_inputs(raw, scratch).collect()}
+    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    for name in RAW_TABLES:
+        written = spark.read.parquet(os.path.join(scratch, "clean", name))
+        assert rows_of(written.collect()) == rows_of(cleaning.CLEANERS[name](raw.table(name)).collect())
+        rejected = quarantine.where(F.col("table_name") == name).select("key_text", "value_text", "reason")
+        want = cleaning.quarantine(name, raw.table(name)).select("key_text", "value_text", "reason")
+        assert rows_of(rejected.collect()) == rows_of(want.collect())
+        c = counts[name]
+        assert c["rows_kept"] + c["rows_rejected"] == c["rows_read"] == raw.table(name).count()
+    all_rejected = reduce(lambda a, b: a + b, (counts[n]["rows_rejected"] for n in RAW_TABLES))
+    assert quarantine.count() == all_rejected
+    # A rerun into the same folder replaces the outputs.
+    ingest.ingest_raw_inputs(raw, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == all_rejected
