@@ -8,9 +8,13 @@ have sent". Two rates are offered:
 * per user: distinct clickers over distinct recipients, a true rate in
   0..100 %.
 
-Clicks are collapsed per (notification, user) before they meet the
-audience, so a notification clicked a million times costs one row per
-clicker in the join.
+Rates of a cohort routing are computed from the clicks and from tables
+with one row per cohort: sends from cohort sizes (per user) or cohort
+popularity (play-weighted), clicks by joining each clicker to their cohort
+and the routing. No (notification, recipient) pair is ever listed, so a
+notification routed to cohorts of millions costs a handful of rows, and
+only the clicks meet user-sized data. `ctr_per_user` also scores an
+explicit recipient list.
 """
 
 from __future__ import annotations
@@ -18,24 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.operators.joins import broadcast_when
+
 
 def click_counts(clean_clicks: DataFrame) -> DataFrame:
     """Cleaned clicks per (notification_id, user_id): column clicks."""
     return clean_clicks.groupBy("notification_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def sent_counts(audience: DataFrame) -> DataFrame:
-    """Play-weighted sends per notification: (notification_id, sent)."""
-    return audience.groupBy("notification_id").agg(F.sum("weight").alias("sent"))
-
-
-def matched_clicks(audience: DataFrame, clean_clicks: DataFrame) -> DataFrame:
-    """Recipients with clicks: (notification_id, user_id, weight, clicks, matched = weight x clicks)."""
-    return (audience.join(click_counts(clean_clicks), ["notification_id", "user_id"])
-            .select("notification_id", "user_id", "weight", "clicks",
-                    (F.col("weight") * F.col("clicks")).alias("matched")))
-
-
 def clicked_counts(matched: DataFrame) -> DataFrame:
     """Play-weighted clicks per notification: (notification_id, clicked)."""
     return matched.groupBy("notification_id").agg(F.sum("matched").alias("clicked"))
@@ -46,19 +40,6 @@ def ctr_pct(clicked: str = "clicked", sent: str = "sent"):
     return F.try_divide(F.col(clicked).cast("double"), F.col(sent).cast("double")) * F.lit(100.0)
 
 
-def ctr_play_weighted(audience: DataFrame, clean_clicks: DataFrame) -> DataFrame:
-    """Play-weighted rate per notification sent and clicked: (notification_id, sent, clicked, ctr_pct).
-
-    Notifications sent but never clicked, or clicked but never sent, have
-    no row.
-    """
-    sent = sent_counts(audience)
-    clicked = clicked_counts(matched_clicks(audience, clean_clicks))
-    return (sent.join(clicked, "notification_id")
-            .where((F.col("sent") > 0) & (F.col("clicked") > 0))
-            .select("notification_id", "sent", "clicked", ctr_pct().alias("ctr_pct")))
-
-
 def ctr_per_user(recipients: DataFrame, clean_clicks: DataFrame,
                  by: tuple[str, ...] = ("notification_id",)) -> DataFrame:
     """Distinct clickers over distinct recipients, grouped by `by`.
@@ -76,29 +57,6 @@ def ctr_per_user(recipients: DataFrame, clean_clicks: DataFrame,
             .select(*by, "sent", "clicked", ctr_pct().alias("ctr_pct")))
 
 
-def targeting_evaluation(listener_aud: DataFrame, cohort_aud: DataFrame, clean_clicks: DataFrame) -> DataFrame:
-    """Both rates side by side per notification with recipients.
-
-    Columns notification_id, sent_weighted, clicked_weighted,
-    ctr_weighted_pct (null when either count is 0), sent_users,
-    clicked_users, ctr_per_user_pct.
-    """
-    per_user = ctr_per_user(cohort_aud, clean_clicks).select(
-        "notification_id", F.col("sent").alias("sent_users"), F.col("clicked").alias("clicked_users"),
-        F.col("ctr_pct").alias("ctr_per_user_pct"))
-    sent = sent_counts(listener_aud)
-    clicked = clicked_counts(matched_clicks(listener_aud, clean_clicks))
-    weighted = sent.join(clicked, "notification_id", "full")
-    zero = F.lit(0)
-    sw = F.coalesce(F.col("sent"), zero).cast("bigint")
-    cw = F.coalesce(F.col("clicked"), zero).cast("bigint")
-    return (per_user.join(weighted, "notification_id", "left")
-            .select("notification_id", sw.alias("sent_weighted"), cw.alias("clicked_weighted"),
-                    F.when((sw > 0) & (cw > 0), cw.cast("double") / sw.cast("double") * F.lit(100.0))
-                    .alias("ctr_weighted_pct"),
-                    "sent_users", "clicked_users", "ctr_per_user_pct"))
-
-
 def top_notifications(ctr: DataFrame, n: int = 5, rate_col: str = "ctr_pct") -> DataFrame:
     """The `n` notifications with the highest rate, ties to the lower notification_id."""
     return ctr.where(F.col(rate_col).isNotNull()).orderBy(F.desc(rate_col), F.asc("notification_id")).limit(n)
@@ -110,17 +68,6 @@ def mean_rate(top: DataFrame, rate_col: str = "ctr_pct") -> DataFrame:
                    F.avg(rate_col).alias("mean_ctr_pct"))
 
 
-def recall(clean_clicks: DataFrame, cohort_aud: DataFrame) -> DataFrame:
-    """Per clicked notification: clickers, those reached by the cohort audience, recall_pct."""
-    clickers = clean_clicks.select("notification_id", "user_id").distinct()
-    reached = cohort_aud.select("notification_id", "user_id").withColumn("hit", F.lit(True))
-    flagged = clickers.join(reached, ["notification_id", "user_id"], "left")
-    return (flagged.groupBy("notification_id")
-            .agg(F.count(F.lit(1)).alias("clickers"),
-                 F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("reached"))
-            .select("notification_id", "clickers", "reached", ctr_pct("reached", "clickers").alias("recall_pct")))
-
-
 def adjusted_rand_index(first: DataFrame, second: DataFrame, id_col: str = "user_id",
                         label_col: str = "cohort_id") -> DataFrame:
     """Agreement of two groupings of the same ids (Hubert and Arabie's adjusted Rand index).
@@ -154,3 +101,108 @@ def adjusted_rand_index(first: DataFrame, second: DataFrame, id_col: str = "user
                        F.col("groups_first").cast("bigint").alias("groups_first"),
                        F.col("groups_second").cast("bigint").alias("groups_second"),
                        ari.alias("ari"))
+
+
+# Click-side evaluation: the rates of a routing computed from the clicks and
+# from tables with one row per cohort, without listing recipients. A
+# notification routed to a cohort of millions costs one row, not millions.
+
+def routed_cohorts(targets: DataFrame) -> DataFrame:
+    """Distinct (notification_id, cohort_id) pairs of a routing."""
+    return targets.select("notification_id", "cohort_id").distinct()
+
+
+def cohort_sizes(cohorts: DataFrame) -> DataFrame:
+    """Members per cohort: (cohort_id, members)."""
+    return cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
+
+
+def per_user_cells(cohorts: DataFrame, targets: DataFrame, clean_clicks: DataFrame,
+                   small: bool = False) -> DataFrame:
+    """Per-user counts per (notification_id, cohort_id) routed: sent and clicked.
+
+    sent is the cohort's size: each member is a recipient once. clicked
+    counts members with at least one click on the notification: distinct
+    clickers are joined to their cohort and kept when that cohort is routed
+    to the notification. With `small` (a proven bound on cohorts) the
+    routing table is broadcast.
+    """
+    routes = routed_cohorts(targets)
+    sent = routes.join(broadcast_when(cohort_sizes(cohorts), small), "cohort_id")
+    clickers = (clean_clicks.select("notification_id", "user_id").distinct()
+                .join(cohorts, "user_id")
+                .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left_semi"))
+    clicked = clickers.groupBy("notification_id", "cohort_id").agg(F.count(F.lit(1)).alias("clicked"))
+    return (sent.join(clicked, ["notification_id", "cohort_id"], "left")
+            .select("notification_id", "cohort_id", F.col("members").alias("sent"),
+                    F.coalesce(F.col("clicked"), F.lit(0)).cast("bigint").alias("clicked")))
+
+
+def rate_from_cells(cells: DataFrame, by: tuple[str, ...] = ("notification_id",)) -> DataFrame:
+    """Sum per-user cells over `by`: *by, sent, clicked, ctr_pct."""
+    return (cells.groupBy(*by).agg(F.sum("sent").alias("sent"), F.sum("clicked").alias("clicked"))
+            .select(*by, F.col("sent").cast("bigint").alias("sent"), F.col("clicked").cast("bigint").alias("clicked"),
+                    ctr_pct().alias("ctr_pct")))
+
+
+def weighted_sent(targets: DataFrame, popularity: DataFrame, small: bool = False) -> DataFrame:
+    """Play-weighted sends per notification from cohort popularity: (notification_id, sent).
+
+    A routed cohort's members send, together, links(n, a) x the cohort's
+    credited plays of its artist a.
+    """
+    routes = targets.groupBy("notification_id", "artist_id", "cohort_id").agg(F.count(F.lit(1)).alias("links"))
+    return (routes.join(broadcast_when(popularity, small), ["cohort_id", "artist_id"])
+            .groupBy("notification_id").agg(F.sum(F.col("links") * F.col("plays")).alias("sent")))
+
+
+def weighted_matches(targets: DataFrame, cohorts: DataFrame, artist_plays: DataFrame,
+                     clean_clicks: DataFrame, small: bool = False) -> DataFrame:
+    """Clicking recipients of the play-weighted audience, found from the clicks.
+
+    Columns notification_id, user_id, weight (links x credits of the
+    cohort's artist), clicks, matched = weight x clicks; one row per
+    recipient with at least one click.
+    """
+    routes = targets.groupBy("notification_id", "artist_id", "cohort_id").agg(F.count(F.lit(1)).alias("links"))
+    routed_clicks = (click_counts(clean_clicks).join(cohorts, "user_id")
+                     .join(broadcast_when(routes, small), ["notification_id", "cohort_id"]))
+    return (routed_clicks.join(artist_plays.select("user_id", "artist_id", F.col("plays").alias("credits")),
+                               ["user_id", "artist_id"])
+            .select("notification_id", "user_id", (F.col("links") * F.col("credits")).alias("weight"), "clicks")
+            .withColumn("matched", F.col("weight") * F.col("clicks")))
+
+
+def play_weighted_rate(sent: DataFrame, matched: DataFrame) -> DataFrame:
+    """(notification_id, sent, clicked, ctr_pct) for notifications both sent and clicked."""
+    return (sent.join(clicked_counts(matched), "notification_id")
+            .where((F.col("sent") > 0) & (F.col("clicked") > 0))
+            .select("notification_id", "sent", "clicked", ctr_pct().alias("ctr_pct")))
+
+
+def both_rates(per_user: DataFrame, sent_weighted: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per notification with recipients: play-weighted and per-user counts and rates."""
+    weighted = (sent_weighted.withColumnRenamed("sent", "sent_w")
+                .join(clicked_counts(matched).withColumnRenamed("clicked", "clicked_w"), "notification_id", "left"))
+    zero = F.lit(0)
+    sw = F.coalesce(F.col("sent_w"), zero).cast("bigint")
+    cw = F.coalesce(F.col("clicked_w"), zero).cast("bigint")
+    return (per_user.join(weighted, "notification_id", "left")
+            .select("notification_id", sw.alias("sent_weighted"), cw.alias("clicked_weighted"),
+                    F.when((sw > 0) & (cw > 0), cw.cast("double") / sw.cast("double") * F.lit(100.0))
+                    .alias("ctr_weighted_pct"),
+                    F.col("sent").alias("sent_users"), F.col("clicked").alias("clicked_users"),
+                    F.col("ctr_pct").alias("ctr_per_user_pct")))
+
+
+def recall_by_cohort(clean_clicks: DataFrame, cohorts: DataFrame, targets: DataFrame,
+                     small: bool = False) -> DataFrame:
+    """Per clicked notification: clickers, those whose cohort is routed to it, recall_pct."""
+    clickers = clean_clicks.select("notification_id", "user_id").distinct()
+    routes = routed_cohorts(targets).withColumn("hit", F.lit(True))
+    flagged = (clickers.join(cohorts, "user_id", "left")
+               .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left"))
+    return (flagged.groupBy("notification_id")
+            .agg(F.count(F.lit(1)).alias("clickers"),
+                 F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("reached"))
+            .select("notification_id", "clickers", "reached", ctr_pct("reached", "clickers").alias("recall_pct")))

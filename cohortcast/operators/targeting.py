@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.operators import evaluation as ev
 from cohortcast.operators.joins import broadcast_if_small, broadcast_when, lookup_join
 
 
@@ -69,20 +70,29 @@ def audience_members(audience: DataFrame, notification_ids: DataFrame) -> DataFr
             .select("notification_id", "user_id", "artist_id").distinct())
 
 
-def audience_sizes(clean_links: DataFrame, targets: DataFrame, cohort_aud: DataFrame,
-                   listener_aud: DataFrame) -> DataFrame:
-    """Per linked notification: cohorts, cohort_users, listener_users, listener_weight (0 if none)."""
+def audience_sizes(clean_links: DataFrame, targets: DataFrame, cohorts: DataFrame, artist_plays: DataFrame,
+                   popularity: DataFrame, small: bool = False) -> DataFrame:
+    """Per linked notification: cohorts, cohort_users, listener_users, listener_weight (0 if none).
+
+    Computed per routed cohort, never by listing recipients: a cohort
+    routed to a notification adds its members to cohort_users, its members
+    who credited its artist to listener_users, and links x the cohort's
+    credits of its artist to listener_weight.
+    """
     ids = clean_links.select("notification_id").distinct()
-    cohorts = targets.groupBy("notification_id").agg(F.count_distinct("cohort_id").alias("cohorts"))
-    c_users = cohort_aud.groupBy("notification_id").agg(F.count(F.lit(1)).alias("cohort_users"))
-    l_users = listener_aud.groupBy("notification_id").agg(F.count(F.lit(1)).alias("listener_users"),
-                                                          F.sum("weight").alias("listener_weight"))
-    out = ids.join(cohorts, "notification_id", "left").join(c_users, "notification_id", "left") \
-        .join(l_users, "notification_id", "left")
+    routes = targets.select("notification_id", "artist_id", "cohort_id").distinct()
+    listeners = artist_plays.groupBy("cohort_id", "artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    per_route = (routes.join(broadcast_when(ev.cohort_sizes(cohorts), small), "cohort_id")
+                 .join(broadcast_when(listeners, small), ["cohort_id", "artist_id"], "left"))
+    sizes = per_route.groupBy("notification_id").agg(
+        F.count_distinct("cohort_id").alias("cohorts"), F.sum("members").alias("cohort_users"),
+        F.sum(F.coalesce(F.col("listeners"), F.lit(0))).alias("listener_users"))
+    weight = ev.weighted_sent(targets, popularity, small).withColumnRenamed("sent", "listener_weight")
     zero = F.lit(0)
-    return out.select("notification_id",
-                      *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
-                        for c in ("cohorts", "cohort_users", "listener_users", "listener_weight")])
+    return (ids.join(sizes, "notification_id", "left").join(weight, "notification_id", "left")
+            .select("notification_id",
+                    *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+                      for c in ("cohorts", "cohort_users", "listener_users", "listener_weight")]))
 
 
 def notifications_without_audience(clean_links: DataFrame, top_artists: DataFrame,

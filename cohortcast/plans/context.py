@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import cleaning, cohorts as coh, evaluation as ev, listening, targeting as tg
-from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS
+from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_when
 from cohortcast.sources.raw import RawInputs, read_inputs
 
 
@@ -132,17 +132,47 @@ class Targeting:
     def cohort_audience(self) -> DataFrame:
         return tg.cohort_audience(self.targets, self.cohorts, self.routes_small)
 
+    # Rates are computed from the clicks and per-cohort tables; the audiences
+    # above are listed only when asked for.
+
     @cached_property
     def matched(self) -> DataFrame:
-        return ev.matched_clicks(self.listener_audience, self.listening.clicks)
+        return ev.weighted_matches(self.targets, self.cohorts, self.artist_plays, self.listening.clicks,
+                                   self.routes_small)
+
+    @cached_property
+    def sent_weighted(self) -> DataFrame:
+        return ev.weighted_sent(self.targets, self.popularity, self.cohort_tables_small)
 
     @cached_property
     def ctr_play_weighted(self) -> DataFrame:
-        return ev.ctr_play_weighted(self.listener_audience, self.listening.clicks)
+        return ev.play_weighted_rate(self.sent_weighted, self.matched)
+
+    @cached_property
+    def per_user_cells(self) -> DataFrame:
+        return ev.per_user_cells(self.cohorts, self.targets, self.listening.clicks, self.routes_small)
 
     @cached_property
     def ctr_per_user(self) -> DataFrame:
-        return ev.ctr_per_user(self.cohort_audience, self.listening.clicks)
+        return ev.rate_from_cells(self.per_user_cells)
+
+    @cached_property
+    def ctr_by_cohort(self) -> DataFrame:
+        return ev.rate_from_cells(self.per_user_cells, ("notification_id", "cohort_id"))
+
+    @cached_property
+    def ctr_by_merged_cohort(self) -> DataFrame:
+        merged = self.merged.select("cohort_id", "merged_cohort_id")
+        cells = self.per_user_cells.join(broadcast_when(merged, self.cohort_tables_small), "cohort_id")
+        return ev.rate_from_cells(cells, ("notification_id", "merged_cohort_id"))
+
+    @cached_property
+    def evaluation(self) -> DataFrame:
+        return ev.both_rates(self.ctr_per_user, self.sent_weighted, self.matched)
+
+    @cached_property
+    def recall(self) -> DataFrame:
+        return ev.recall_by_cohort(self.listening.clicks, self.cohorts, self.targets, self.routes_small)
 
     def top_play_weighted(self, n: int = 5) -> DataFrame:
         return ev.top_notifications(self.ctr_play_weighted, n).select("notification_id", "ctr_pct")

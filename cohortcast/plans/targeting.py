@@ -62,9 +62,7 @@ def export_audiences(audience: DataFrame, notification_ids: DataFrame, out_dir:
 def evaluate_and_write(targeting: Targeting, out_dir: str, top_n: int = 5) -> DataFrame:
     """Both rates per notification; the best `top_n` play-weighted ones go to one CSV."""
     spark = targeting.cohorts.sparkSession
-    result = stage(ev.targeting_evaluation(targeting.listener_audience, targeting.cohort_audience,
-                                           targeting.listening.clicks),
-                   os.path.join(out_dir, "evaluation"))
+    result = stage(targeting.evaluation, os.path.join(out_dir, "evaluation"))
     best = ev.top_notifications(result, top_n, "ctr_weighted_pct").select(
         "notification_id", F.col("ctr_weighted_pct").alias("ctr_pct"))
     write_csv(best, os.path.join(out_dir, "top_ctr_csv"), single_file=True)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import epoch_timestamp, log_day_is_valid, parse_log_day, utc_day, utc_hour_start
+from cohortcast.operators import evaluation as ev
+from cohortcast.operators.joins import broadcast_when
 from cohortcast.operators.listening import link_multiplicity
 from cohortcast.streaming.sinks import (latest_values, open_window_state, read_snapshots, run_closed_windows,
                                         run_to_end, start_snapshots)
@@ -75,28 +77,33 @@ def stream_artist_popularity(play_stream: DataFrame, cohorts: DataFrame, clean_l
                          ["cohort_id", "artist_id"], ["plays"])
 
 
-def stream_ctr_per_user(click_stream: DataFrame, recipients: DataFrame, out_dir: str) -> DataFrame:
-    """Per-user rate of a fixed audience as clicks stream in.
+def stream_ctr_per_user(click_stream: DataFrame, cohorts: DataFrame, targets: DataFrame, out_dir: str,
+                        small: bool = False) -> DataFrame:
+    """Per-user rate of a fixed routing as clicks stream in.
 
+    The cohort table and the routing are fixed before the stream starts.
     The stream keeps each (notification, user) clicker it has counted in its
     de-duplication state, so repeated clicks, also across restarts, count
-    once. Returns (notification_id, sent, clicked, ctr_pct) for every
-    notification with recipients.
+    once; a clicker counts when their cohort is routed to the notification.
+    sent comes from the cohort sizes. Returns (notification_id, sent,
+    clicked, ctr_pct) for every notification with recipients.
     """
     snaps, ckpt = _paths(out_dir)
-    audience = recipients.select("notification_id", "user_id")
+    routes = ev.routed_cohorts(targets)
     clicked = (click_stream.where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull())
                .select("notification_id", "user_id").dropDuplicates(["notification_id", "user_id"])
-               .join(audience, ["notification_id", "user_id"])
+               .join(cohorts, "user_id")
+               .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left_semi")
                .groupBy("notification_id").agg(F.count(F.lit(1)).alias("clicked")))
     run_to_end(start_snapshots(clicked, snaps, ckpt))
     spark = click_stream.sparkSession
     current = latest_values(read_snapshots(spark, snaps, "notification_id bigint, clicked bigint"),
                             ["notification_id"], ["clicked"])
-    sent = audience.groupBy("notification_id").agg(F.count(F.lit(1)).alias("sent"))
+    sent = (routes.join(broadcast_when(ev.cohort_sizes(cohorts), small), "cohort_id")
+            .groupBy("notification_id").agg(F.sum("members").alias("sent")))
     clicks = F.coalesce(F.col("clicked"), F.lit(0)).cast("bigint")
     return (sent.join(current, "notification_id", "left")
-            .select("notification_id", "sent", clicks.alias("clicked"),
+            .select("notification_id", F.col("sent").cast("bigint").alias("sent"), clicks.alias("clicked"),
                     (clicks.cast("double") / F.col("sent").cast("double") * F.lit(100.0)).alias("ctr_pct")))
 
 

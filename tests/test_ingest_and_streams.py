@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import parse_log_day
-from cohortcast.operators import cleaning, listening
+from cohortcast.operators import cleaning, evaluation as ev, listening
 from cohortcast.plans import ingest
 from cohortcast.sources.raw import read_stream, read_table, table_path
 from cohortcast.streaming import jobs
@@ -97,11 +97,17 @@ def test_stream_first_clicks_and_rates(spark, data_root, scratch):
     want = (clicks.where(F.col("notification_id").isNotNull()).groupBy("notification_id", "user_id")
             .agg(F.count(F.lit(1)).alias("clicks"), F.min(parse_log_day("date")).alias("first_day")))
     assert rows_of(firsts.collect()) == rows_of(want.collect())
-    audience = clicks.where(F.col("notification_id").isNotNull()).select("notification_id", "user_id").distinct()
-    rates = jobs.stream_ctr_per_user(read_stream(spark, watched, "notification_clicks", 1), audience,
+    # Made-up routing: users in two cohorts by id parity, notifications routed to one cohort by id parity.
+    users = clicks.select("user_id").distinct()
+    cohorts = users.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(2)).cast("int").alias("cohort_id"))
+    targets = (clicks.where(F.col("notification_id").isNotNull()).select("notification_id").distinct()
+               .select("notification_id", F.lit(0).cast("long").alias("artist_id"),
+                       F.pmod(F.col("notification_id"), F.lit(2)).cast("int").alias("cohort_id")))
+    rates = jobs.stream_ctr_per_user(read_stream(spark, watched, "notification_clicks", 1), cohorts, targets,
                                      os.path.join(scratch, "rates"))
-    # Every recipient here clicked, so every rate is 100 %.
-    assert {r["ctr_pct"] for r in rates.collect()} == {100.0}
+    audience = cohorts.join(targets, "cohort_id").select("notification_id", "user_id")
+    want = ev.ctr_per_user(audience, cleaning.clean_notification_clicks(clicks))
+    assert rows_of(rates.collect()) == rows_of(want.collect())
 
 
 def test_hourly_stream_restart_in_log_order(spark, data_root, scratch):
