@@ -58,14 +58,15 @@ def cohort_audience(targets: DataFrame, cohorts: DataFrame, small: bool = False)
             .select("notification_id", "user_id", "cohort_id", "artist_id"))
 
 
-def audience_members(audience: DataFrame, notification_ids: DataFrame) -> DataFrame:
+def audience_members(audience: DataFrame, notification_ids: DataFrame, bounded: bool = False) -> DataFrame:
     """Distinct (notification_id, user_id, artist_id) of chosen notifications.
 
     `notification_ids` is a table with a `notification_id` column; it is used
-    as a semi-join (broadcast when the list is small), so the filter stays
-    distributed however many are chosen.
+    as a semi-join, so the filter stays distributed however many are chosen.
+    It is broadcast when `bounded` (a top-n report) or after a row-count check.
     """
-    chosen = broadcast_if_small(notification_ids.select("notification_id").distinct())
+    ids = notification_ids.select("notification_id").distinct()
+    chosen = F.broadcast(ids) if bounded else broadcast_if_small(ids)
     return (audience.join(chosen, "notification_id", "left_semi")
             .select("notification_id", "user_id", "artist_id").distinct())
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators import cleaning, cohorts as coh, evaluation as ev, listening, targeting as tg
-from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_when
+from cohortcast.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_when
 from cohortcast.sources.raw import RawInputs, read_inputs
 
 
@@ -128,6 +129,18 @@ class Targeting:
     def listener_audience(self) -> DataFrame:
         return tg.listener_audience(self.targets, self.artist_plays, self.routes_small)
 
+    def listener_audience_of(self, notification_ids: DataFrame, bounded: bool = False) -> DataFrame:
+        """The listener audience of chosen notifications only.
+
+        The routing is cut to the chosen ids before any member is listed,
+        so only their audiences are built. `bounded` says the id table is
+        known to be small (a top-n report), so it is broadcast uncounted.
+        """
+        ids = notification_ids.select("notification_id").distinct()
+        chosen = F.broadcast(ids) if bounded else broadcast_if_small(ids)
+        routes = self.targets.join(chosen, "notification_id", "left_semi")
+        return tg.listener_audience(routes, self.artist_plays, self.routes_small)
+
     @cached_property
     def cohort_audience(self) -> DataFrame:
         return tg.cohort_audience(self.targets, self.cohorts, self.routes_small)

@@ -42,16 +42,18 @@ def export_assignments(assignments: DataFrame, out_dir: str, single_csv: bool =
     return spark.read.parquet(os.path.join(out_dir, "parquet"))
 
 
-def export_audiences(audience: DataFrame, notification_ids: DataFrame, out_dir: str) -> DataFrame:
+def export_audiences(audience: DataFrame, notification_ids: DataFrame, out_dir: str,
+                     bounded: bool = False) -> DataFrame:
     """Write each chosen notification's distinct (user_id, artist_id) to its own folder.
 
     Parquet goes to `<out_dir>/parquet/notification_id=<id>/`, CSV with a
     header to `<out_dir>/csv/notification_id=<id>/`. Overwrite mode makes a
     rerun, or a restart after a stop, leave the same files. Returns the
     exported rows (notification_id, user_id, artist_id) read back from Parquet.
+    `bounded` says the id table is known to be small (a top-n report).
     """
     spark = audience.sparkSession
-    members = tg.audience_members(audience, notification_ids)
+    members = tg.audience_members(audience, notification_ids, bounded)
     pq = os.path.join(out_dir, "parquet")
     write_parquet(members, pq, partition_by=["notification_id"])
     staged = spark.read.schema(AUDIENCE_SCHEMA).parquet(pq)
@@ -93,7 +95,8 @@ def run_targeting(raw: RawInputs, out_dir: str, top_n: int = 5,
         export_assignments(t.assignments, os.path.join(out_dir, "assignments"))
         top = stage(t.top_play_weighted(top_n), os.path.join(out_dir, "top_ctr"))
         write_csv(top, os.path.join(out_dir, "top_ctr_csv"), single_file=True)
-        export_audiences(t.listener_audience, top, os.path.join(out_dir, "audiences"))
+        export_audiences(t.listener_audience_of(top, bounded=True), top, os.path.join(out_dir, "audiences"),
+                         bounded=True)
     finally:
         t.artist_plays.unpersist()
     return top
