@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import broadcast_when
+from cohortcast.operators.joins import broadcast_if_small, broadcast_when, fits_broadcast
 
 
 def click_counts(clean_clicks: DataFrame) -> DataFrame:
@@ -125,14 +125,15 @@ def per_user_cells(cohorts: DataFrame, targets: DataFrame, clean_clicks: DataFra
     counts members with at least one click on the notification: distinct
     clickers are joined to their cohort and kept when that cohort is routed
     to the notification. With `small` (a proven bound on cohorts) the
-    routing table is broadcast.
+    routing table is broadcast; the distinct clickers are broadcast after a
+    row-count check, so the user-sized cohort table is only streamed.
     """
     routes = routed_cohorts(targets)
     sent = routes.join(broadcast_when(cohort_sizes(cohorts), small), "cohort_id")
-    clickers = (clean_clicks.select("notification_id", "user_id").distinct()
-                .join(cohorts, "user_id")
-                .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left_semi"))
-    clicked = clickers.groupBy("notification_id", "cohort_id").agg(F.count(F.lit(1)).alias("clicked"))
+    clickers = broadcast_if_small(clean_clicks.select("notification_id", "user_id").distinct())
+    clicked = (cohorts.join(clickers, "user_id")
+               .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left_semi")
+               .groupBy("notification_id", "cohort_id").agg(F.count(F.lit(1)).alias("clicked")))
     return (sent.join(clicked, ["notification_id", "cohort_id"], "left")
             .select("notification_id", "cohort_id", F.col("members").alias("sent"),
                     F.coalesce(F.col("clicked"), F.lit(0)).cast("bigint").alias("clicked")))
@@ -162,13 +163,18 @@ def weighted_matches(targets: DataFrame, cohorts: DataFrame, artist_plays: DataF
 
     Columns notification_id, user_id, weight (links x credits of the
     cohort's artist), clicks, matched = weight x clicks; one row per
-    recipient with at least one click.
+    recipient with at least one click. Clicks per (notification, user) are
+    broadcast after a row-count check; a routed click is still one row per
+    click pair (a cohort has one artist), so it stays broadcast for the join
+    with the user-sized credits.
     """
     routes = targets.groupBy("notification_id", "artist_id", "cohort_id").agg(F.count(F.lit(1)).alias("links"))
-    routed_clicks = (click_counts(clean_clicks).join(cohorts, "user_id")
+    per_pair = click_counts(clean_clicks)
+    clicks_small = fits_broadcast(per_pair)
+    routed_clicks = (cohorts.join(broadcast_when(per_pair, clicks_small), "user_id")
                      .join(broadcast_when(routes, small), ["notification_id", "cohort_id"]))
-    return (routed_clicks.join(artist_plays.select("user_id", "artist_id", F.col("plays").alias("credits")),
-                               ["user_id", "artist_id"])
+    credits = artist_plays.select("user_id", "artist_id", F.col("plays").alias("credits"))
+    return (credits.join(broadcast_when(routed_clicks, clicks_small), ["user_id", "artist_id"])
             .select("notification_id", "user_id", (F.col("links") * F.col("credits")).alias("weight"), "clicks")
             .withColumn("matched", F.col("weight") * F.col("clicks")))
 
@@ -199,10 +205,10 @@ def recall_by_cohort(clean_clicks: DataFrame, cohorts: DataFrame, targets: DataF
                      small: bool = False) -> DataFrame:
     """Per clicked notification: clickers, those whose cohort is routed to it, recall_pct."""
     clickers = clean_clicks.select("notification_id", "user_id").distinct()
-    routes = routed_cohorts(targets).withColumn("hit", F.lit(True))
-    flagged = (clickers.join(cohorts, "user_id", "left")
-               .join(broadcast_when(routes, small), ["notification_id", "cohort_id"], "left"))
-    return (flagged.groupBy("notification_id")
-            .agg(F.count(F.lit(1)).alias("clickers"),
-                 F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("reached"))
-            .select("notification_id", "clickers", "reached", ctr_pct("reached", "clickers").alias("recall_pct")))
+    totals = clickers.groupBy("notification_id").agg(F.count(F.lit(1)).alias("clickers"))
+    reached = (cohorts.join(broadcast_if_small(clickers), "user_id")
+               .join(broadcast_when(routed_cohorts(targets), small), ["notification_id", "cohort_id"], "left_semi")
+               .groupBy("notification_id").agg(F.count(F.lit(1)).alias("reached")))
+    return (totals.join(reached, "notification_id", "left")
+            .select("notification_id", "clickers", F.coalesce(F.col("reached"), F.lit(0)).cast("bigint").alias("reached"))
+            .withColumn("recall_pct", ctr_pct("reached", "clickers")))
