@@ -61,3 +61,34 @@ def test_factors_have_rank_length(spark):
     factors = training.user_factors(planted_counts(spark), TasteSettings(rank=4, iterations=2)).collect()
     assert len(factors) == 60
     assert all(len(r["features"]) == 4 for r in factors)
+
+
+def test_kmeans_cohort_laws(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up vectors: three blobs plus exact copies of some rows.
+    rows = []
+    for i in range(120):
+        centre = [(i % 3) * 10.0, (i % 3) * -5.0, 1.0]
+        rows.append((i, [c + rng.gauss(0, 1) for c in centre]))
+    rows += [(1000 + i, rows[i][1]) for i in range(0, 30, 3)]
+    df = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    assigned = {r["vec_id"]: r["cohort_id"] for r in
+                training.cluster_vectors(df, "vec_id", "v", ClusterSettings(k=5)).collect()}
+    assert set(assigned) == {r[0] for r in rows}
+    assert all(0 <= c < 5 for c in assigned.values())
+    assert all(assigned[1000 + i] == assigned[i] for i in range(0, 30, 3))
+    vecs = {i: v for i, v in rows}
+
+    def cost(groups):
+        total = 0.0
+        for members in groups.values():
+            dims = len(members[0])
+            mean = [sum(m[d] for m in members) / len(members) for d in range(dims)]
+            total += sum(sum((m[d] - mean[d]) ** 2 for d in range(dims)) for m in members)
+        return total
+
+    groups = {}
+    for i, c in assigned.items():
+        groups.setdefault(c, []).append(vecs[i])
+    assert cost(groups) <= cost({0: list(vecs.values())})
