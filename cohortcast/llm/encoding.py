@@ -76,6 +76,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._split = self._splitter(config)
         self._normalize = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str
         self._letters = _Letters(self._units_of)

@@ -42,6 +42,8 @@ COUNTERS_PER_ROW = 1 << 12
 BITMAP_BYTES = 128
 # Nodes on one side of a tile.
 TILE_NODES = 512
+# Rows of tiles that one call compares.
+HAND_ROWS = 20_000
 
 # Grams gathered before they are counted together.
 GRAMS_AT_ONCE = 1 << 20
@@ -180,33 +182,45 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
 def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that share a gram and can reach the threshold.
 
-    `members` has (gram, node, size, bits, component). The nodes of a gram
-    are dealt to blocks of about TILE_NODES; each pair of blocks is a tile.
+    `members` has (gram, node, size, bits, component) and is stored. The nodes
+    of a gram are dealt to blocks of about TILE_NODES; each pair of blocks is
+    a tile. Tiles are compared many at a time.
     """
-    blocks = (members.groupBy("gram").agg(F.ceil(F.count("*") / TILE_NODES).cast("int").alias("blocks")))
+    hands = members.count() // HAND_ROWS + 1
+    blocks = members.groupBy("gram").agg(F.ceil(F.count("*") / TILE_NODES).cast("int").alias("blocks"))
     dealt = (members.join(blocks, "gram")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("gram", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
-                     "block", "node", "size", "bits", "component"))
-
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("size", ignore_index=True)
-        node, size, component, block = (tile[c].to_numpy() for c in ("node", "size", "component", "block"))
-        bits = _bitmaps(tile["bits"])
-        # Sorted by size, the partners of a node that are large enough end here.
-        reach = np.searchsorted(size, size * 100 // percent, "right")
-        found = []
-        for i, end in enumerate(reach.tolist()):
-            other = np.arange(i + 1, end)
-            other = other[(component[other] != component[i]) & ((block[other] != block[i]) | (key[1] == key[2]))]
-            if len(other):
-                other = other[_can_reach(size[i], size[other], bits[i], bits[other], percent)]
-                found.append(np.stack((np.full(len(other), node[i]), node[other])))
-        a, b = np.concatenate(found, 1) if found else np.empty((2, 0), np.int64)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return dealt.groupBy("gram", "row", "column").applyInPandas(compare, "a long, b long").distinct()
+             .withColumn("tile", F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")))
+             .withColumn("hand", F.pmod("tile", F.lit(hands)))
+             .select("hand", "tile", "block", "node", "size", "bits", "component"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["tile", "size"], ignore_index=True)
+        node, size, component, block = (rows[c].to_numpy() for c in ("node", "size", "component", "block"))
+        bits = _bitmaps(rows["bits"])
+        tile = rows["tile"].to_numpy()
+        # Two blocks that differ meet in a tile of their own, where pairs within a block are left out.
+        tile_starts = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1])))
+        mixed = np.repeat(np.minimum.reduceat(block, tile_starts) != np.maximum.reduceat(block, tile_starts),
+                          np.diff(np.append(tile_starts, len(tile))))
+        found = [np.empty((2, 0), np.int64)]
+        first, step = np.arange(len(rows)), 1
+        while len(first):
+            first = first[first + step < len(rows)]
+            second = first + step
+            # Sorted by size: once a partner is too large, so are the ones behind it.
+            near = (tile[first] == tile[second]) & (size[first] * 100 >= size[second] * percent)
+            first, second = first[near], second[near]
+            new = (component[first] != component[second]) & (~mixed[first] | (block[first] != block[second]))
+            one, other = first[new], second[new]
+            keep = _can_reach(size[one], size[other], bits[one], bits[other], percent)
+            found.append(np.stack((node[one[keep]], node[other[keep]])))
+            step += 1
+        a, b = np.concatenate(found, 1)
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    return dealt.groupBy("hand").applyInPandas(compare, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
