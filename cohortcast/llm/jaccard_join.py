@@ -67,6 +67,25 @@ def _gram_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield gram_hashes(words.hashes[start:end], end - start) if end > start else grams[:0]
 
 
+class _Stored:
+    """Tables written to the shared folder for the length of a block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folders = spark, []
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        self._folders.append(scratch_folder(self._spark, name))
+        return stage(df, self._folders[-1])
+
+    def __enter__(self) -> _Stored:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for folder in self._folders:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _count_grams(docs: DataFrame, length: int) -> np.ndarray:
     """In how many texts the grams of each counter occur, over all documents."""
 
@@ -150,7 +169,7 @@ def _bitmaps(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(-1, BITMAP_BYTES // 8)
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that reach the threshold: bit counts first, then the sets themselves."""
 
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,6 +179,11 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
                                   _bitmaps(rows["bits_a"]), _bitmaps(rows["bits_b"]), percent)
                 yield rows.loc[keep, ["a", "b"]]
 
+    def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [grams.tobytes() for grams in _gram_sets(batch.column(1), length)]
+            yield pa.record_batch({"node": batch.column(0), "grams": pa.array(sets, pa.binary())})
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -172,11 +196,13 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     def beside(df: DataFrame, table: DataFrame, side: str) -> DataFrame:
         return df.join(table.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in table.columns]), side)
 
-    spark = pairs.sparkSession
-    possible = beside(beside(pairs, nodes, "b"), nodes, "a").mapInPandas(bounded, "a long, b long")
-    possible = stage(possible, scratch_folder(spark, "pairs"))
-    links = beside(beside(possible, sets, "b"), sets, "a").mapInArrow(intersect, "a long, b long")
-    return stage(links, scratch_folder(spark, "links"))
+    with _Stored(pairs.sparkSession) as stored:
+        possible = stored(beside(beside(pairs, bitmaps, "b"), bitmaps, "a").mapInPandas(bounded, "a long, b long"), "pairs")
+        wanted = stored(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+        sets = stored(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
+                      .mapInArrow(gram_sets, "node long, grams binary"), "sets")
+        links = beside(beside(possible, sets, "b"), sets, "a").mapInArrow(intersect, "a long, b long")
+        return stage(links, scratch_folder(pairs.sparkSession, "links"))
 
 
 def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -244,38 +270,30 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     described = written(_describe(docs, length, percent), "described")
     same_set = ["size", "set_high", "set_low"]
-    nodes = written(described.where("size > 0").groupBy(*same_set)
-                    .agg(F.min("doc_id").alias("node")), "nodes")
-    grams = described.where("size > 0").select(F.explode("prefix").alias("gram"), *same_set)
-    shared = written(grams.groupBy("gram").agg(F.min("set_high").alias("least"), F.max("set_high").alias("most"))
-                     .where("least <> most").select("gram"), "shared-grams")
-    members = grams.join(broadcast_if_small(shared), "gram").distinct().join(nodes, same_set)
-    members = written(members.select("gram", "node"), "members")
-    hubs = written(members.groupBy("gram").agg(F.min("node").alias("a"), F.count("*").alias("nodes")), "hubs")
-    pairs = members.join(hubs, "gram").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    met = written(members.select("node").distinct(), "met")
-    bitmaps = written(described.select("doc_id", "size", "bits").withColumnRenamed("doc_id", "node")
-                      .join(met, "node"), "bitmaps")
-
-    def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [grams.tobytes() for grams in _gram_sets(batch.column(1), length)]
-            yield pa.record_batch({"node": batch.column(0), "grams": pa.array(sets, pa.binary())})
-
-    wanted = broadcast_if_small(met.withColumnRenamed("node", "doc_id"))
-    sets = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                   .mapInArrow(gram_sets, "node long, grams binary"), "sets")
-    links = _confirm(pairs, bitmaps, sets, percent)
-    components = connected_components(links)
-
-    # Nodes that share a gram but are still apart; where there are only two, they have met.
-    labelled = (members.join(hubs.where("nodes > 2").select("gram"), "gram").join(components, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    labelled = written(labelled, "labelled")
-    apart = written(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                    .where("least <> most").select("gram"), "grams-apart")
-    more = _compare_tiles(written(labelled.join(apart, "gram").join(bitmaps, "node"), "apart"), percent)
-    more = _confirm(more, bitmaps, sets, percent)
+    nodes = written(described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node")), "nodes")
+    with _Stored(spark) as stored:
+        # From here on one document stands for all with the same set.
+        single = stored(described.select(F.col("doc_id").alias("node"), "size", "bits", "prefix")
+                        .join(broadcast_if_small(nodes.select("node")), "node", "left_semi"), "single")
+        grams = single.select(F.explode("prefix").alias("gram"), "node")
+        shared = stored(grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("most"))
+                        .where("a <> most").select("gram", "a"), "shared-grams")
+        members = stored(grams.join(broadcast_if_small(shared), "gram").join(single.select("node", "size"), "node"), "members")
+        bitmaps = single.select("node", "size", "bits")
+        hubs = single.select(F.col("node").alias("a"), F.col("size").alias("size_a"))
+        pairs = (members.where("node <> a").select("a", F.col("node").alias("b"), "size").distinct().join(hubs, "a")
+                 .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b"))
+        links = _confirm(pairs, bitmaps, docs, length, percent)
+        components = connected_components(links)
+
+        # Nodes that share a gram but are still apart; where there are only two, they have met.
+        labelled = stored(members.join(components, "node", "left")
+                          .select("gram", "node", "size", F.coalesce("component", "node").alias("component")), "labelled")
+        apart = stored(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                                    F.count("*").alias("nodes"))
+                       .where("least <> most and nodes > 2").select("gram"), "grams-apart")
+        meeting = stored(labelled.join(apart, "gram").join(single.select("node", "bits"), "node"), "apart")
+        more = _confirm(_compare_tiles(meeting, percent), bitmaps, docs, length, percent)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     classes = (nodes.join(components, "node", "left")

@@ -26,7 +26,7 @@ from cohortcast.sources.sinks import scratch_folder, stage
 SAMPLE_PER_CLASS = 3000
 # A term needs this many sampled documents and this log-likelihood ratio between the classes.
 LEAST_DOCUMENTS = 4
-LEAST_RATIO = 12.0
+LEAST_RATIO = 20.0
 PREFIXES = (4, 5, 6)
 EDGES = ".,;:!?\"'()[]{}*-_<>|"
 
@@ -116,14 +116,13 @@ class ExampleIndex:
         self.votes = np.array(weights)[self.labels] if order else np.empty(0)
         self.blocks = -(-len(order) // BLOCK_EXAMPLES)
         self.most = np.zeros((len(idf), self.blocks), np.float32)
-        postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(self.blocks)]
+        postings: dict[int, list[tuple[int, float]]] = {}
         for place, i in enumerate(order):
-            block = place // BLOCK_EXAMPLES
-            terms, weight = self.vector(*vectors[i])
-            for term, w in zip(terms.tolist(), weight.tolist(), strict=True):
-                postings[block].setdefault(term, []).append((place % BLOCK_EXAMPLES, w))
+            for term, w in zip(*(x.tolist() for x in self.vector(*vectors[i])), strict=True):
+                postings.setdefault(term, []).append((place, w))
+                block = place // BLOCK_EXAMPLES
                 self.most[term, block] = max(self.most[term, block], np.nextafter(np.float32(w), np.float32(2)))
-        self.postings = [{term: tuple(map(np.array, zip(*p, strict=True))) for term, p in block.items()} for block in postings]
+        self.postings = {term: tuple(map(np.array, zip(*p, strict=True))) for term, p in postings.items()}
 
     def vector(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array(terms, np.int64)
@@ -133,19 +132,26 @@ class ExampleIndex:
     def nearest(self, terms: list[int], counts: list[int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The k largest cosines above 0 as (cosine, place), ties to the earlier place."""
         numbers, weight = self.vector(terms, counts)
+        used = [(*self.postings[t], w) for t, w in zip(numbers.tolist(), weight.tolist(), strict=True) if t in self.postings]
+        if not used:
+            return []
+        places = np.concatenate([p for p, _, _ in used])
+        parts = np.concatenate([w * weights for _, weights, w in used])
         bound = weight @ self.most[numbers]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == k and bound[block] < -best[-1][0]:
-                break
-            cosine = np.zeros(BLOCK_EXAMPLES)
-            for term, w in zip(numbers.tolist(), weight.tolist(), strict=True):
-                if term in self.postings[block]:
-                    places, weights = self.postings[block][term]
-                    cosine[places] += w * weights
-            best += [(-cosine[i], block * BLOCK_EXAMPLES + i) for i in np.flatnonzero(cosine > 0).tolist()]
-            best = sorted(best)[:k]
-        return [(-cosine, place) for cosine, place in best]
+        # The most promising block gives a threshold; blocks bounded below it are skipped.
+        first = int(bound.argmax())
+        inside = places // BLOCK_EXAMPLES
+        near = np.bincount(places[inside == first] % BLOCK_EXAMPLES, parts[inside == first], BLOCK_EXAMPLES)
+        least = np.partition(near, -k)[-k]
+        open_blocks = bound >= least * (1 - 1e-9)
+        if not open_blocks.all():
+            keep = open_blocks[inside]
+            places, parts = places[keep], parts[keep]
+        cosine = np.bincount(places, parts)
+        found = np.flatnonzero(cosine > 0)
+        if len(found) > k:
+            found = found[cosine[found] >= np.partition(cosine[found], -k)[-k]]
+        return sorted(zip(cosine[found].tolist(), found.tolist(), strict=True), key=lambda f: (-f[0], f[1]))[:k]
 
     def score(self, terms: list[int], counts: list[int]) -> tuple[float, list[int]]:
         """Probability that a text is toxic, and the ids of the examples that say so."""
@@ -177,7 +183,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = S
     # At most 2 * sample_per_class rows.
     sample = F.broadcast(stage(chosen[0].unionByName(chosen[1]), scratch_folder(spark, "sample")))
     texts = stage(docs.select("doc_id", "text").join(sample, "doc_id"), scratch_folder(spark, "examples"))
-    terms = _choose_terms(texts)
+    # Copies of one text would make each of its words look telling.
+    terms = _choose_terms(texts.dropDuplicates(["text"]))
     counted = stage(_count_terms(docs, terms), scratch_folder(spark, "terms"))
     number = counted.count()
     common = {row.term: row.n for row in counted.select(F.explode("terms").alias("term")).groupBy("term")
