@@ -1,6 +1,6 @@
 """Run a whole job over a folder of exports from the command line.
 
-    spark-submit cohortcast/__main__.py targeting /data/exports /data/out
+    spark-submit run_cohortcast.py targeting /data/exports /data/out
     python -m cohortcast ingest /data/exports /data/out
 
 The folder holds `plays.parquet`, `song_artists.parquet`,

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Leading or trailing white space (space, tab, line breaks, form feed).
 _EDGE_WHITESPACE = r"^\s+|\s+$"
 
+# A number with an exponent ('1e3', '2.51E+3').
+_EXPONENT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
+
 # A number in plain decimal notation: optional sign, digits, optional
 # fractional part ('2510', '-3', '2510.0', '2510.', '.0').
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -28,7 +31,7 @@ def parse_artist_id(c: Column | str) -> Column:
     """Read artist text as a 64-bit id, or null when the text is not valid.
 
     Valid text, once trimmed, is a finite decimal number whose value is whole
-    and fits in 64 bits: '2510', '2510.0' and ' 2510 ' all read as 2510.
+    and fits in 64 bits: '2510', '2510.0', ' 2510 ' and '2.51e3' all read as 2510.
     Null, empty, 'NaN', 'unknown', '2510.5' and any other text read as null.
     """
     t = strip_whitespace(c)
@@ -38,7 +41,10 @@ def parse_artist_id(c: Column | str) -> Column:
     digits = F.when(whole == "", F.lit("0")).otherwise(whole)
     value = F.concat(sign, digits).try_cast("bigint")
     ok = t.rlike(_DECIMAL_TEXT) & fraction.rlike("^0*$")
-    return F.when(ok, value)
+    exact = t.try_cast("decimal(38,18)")
+    # A tiny fraction rounds to a whole decimal, but not as a double.
+    scaled = F.when((exact == F.floor(exact)) & (exact.cast("double") == t.try_cast("double")), exact.try_cast("bigint"))
+    return F.when(ok, value).when(t.rlike(_EXPONENT_TEXT), scaled)
 
 
 def artist_text_is_valid(c: Column | str) -> Column:

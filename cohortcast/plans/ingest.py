@@ -170,7 +170,7 @@ def ingest_raw_inputs(raw: RawInputs, out_dir: str) -> DataFrame:
 
 def raw_input_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated load of the folder's four raw tables; counts per table."""
-    return ingest_raw_inputs(read_inputs(spark, source_dir), job_folder(spark, "raw_input_ingest"))
+    return ingest_raw_inputs(read_inputs(spark, source_dir), job_folder(spark, "raw_input_ingest", source_dir))
 
 
 def play_ingest_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

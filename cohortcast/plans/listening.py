@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import utc_day
 from cohortcast.operators import approx, cleaning, indexing, listening
-from cohortcast.operators.joins import broadcast_if_small
+from cohortcast.operators.joins import fits_broadcast, lookup_join
 from cohortcast.operators.targeting import notification_artist_coverage as coverage
 from cohortcast.plans.context import Listening
 from cohortcast.sources.raw import read_inputs
@@ -76,12 +76,13 @@ def approx_daily_active_listeners(spark: SparkSession, source_dir: str) -> DataF
 def approx_artist_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch estimate of distinct credited listeners per artist.
 
-    Plays meet the (checked-size, broadcast) song links directly, and only
-    per-artist sketches are shuffled: no user-sized aggregation at all.
+    Plays meet the song links directly, broadcast while they fit and otherwise
+    with hit songs split off, and only per-artist sketches are shuffled: no
+    user-sized aggregation at all.
     """
     lis = Listening.from_folder(spark, source_dir)
-    links = broadcast_if_small(lis.song_links.select("song_id", "artist_id").distinct())
-    credited = lis.plays.join(links, "song_id")
+    links = lis.song_links.select("song_id", "artist_id").distinct()
+    credited = lookup_join(lis.plays, links, "song_id", fits_broadcast(links))
     return approx.approx_distinct_by(credited, "artist_id", "user_id", "listeners_estimate")
 
 

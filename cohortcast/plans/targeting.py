@@ -183,22 +183,22 @@ def baseline_recipients(lis: Listening) -> DataFrame:
 
 def targeting_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole targeting job on the folder's tables, play-weighted; outputs in the job folder."""
-    return run_targeting(read_inputs(spark, source_dir), job_folder(spark, "targeting_run"))
+    return run_targeting(read_inputs(spark, source_dir), job_folder(spark, "targeting_run", source_dir))
 
 
 def targeting_run_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole targeting job on the folder's tables, per-user rate; outputs in the job folder."""
-    return run_targeting_per_user(read_inputs(spark, source_dir), job_folder(spark, "targeting_run_per_user"))
+    return run_targeting_per_user(read_inputs(spark, source_dir), job_folder(spark, "targeting_run_per_user", source_dir))
 
 
 def time_split_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohorts trained before 2026-03-16, scored on clicks from that day on."""
-    return run_time_split(read_inputs(spark, source_dir), job_folder(spark, "time_split_evaluation"))
+    return run_time_split(read_inputs(spark, source_dir), job_folder(spark, "time_split_evaluation", source_dir))
 
 
 def cohort_k_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean top-five per-user rate for k in 10, 30, 100 and 300."""
-    return run_k_sweep(read_inputs(spark, source_dir), job_folder(spark, "cohort_k_sweep"))
+    return run_k_sweep(read_inputs(spark, source_dir), job_folder(spark, "cohort_k_sweep", source_dir))
 
 
 def top_artist_baseline_ctr(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ funnels all rows through one writer task.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -38,9 +39,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A stable output folder for a named job inside the shared folder."""
-    return os.path.join(shared_folder(spark), "cohortcast-jobs", name)
+def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """A stable output folder for a named job over one input folder, inside the shared folder."""
+    source = source_dir.rstrip("/")
+    label = f"{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return os.path.join(shared_folder(spark), "cohortcast-jobs", name, label)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

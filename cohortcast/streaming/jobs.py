@@ -7,10 +7,13 @@ DataFrame. State lives in Spark's state store and is checkpointed, so a
 restart resumes without losing or double-counting rows; outputs are written
 idempotently per micro-batch (see `cohortcast.streaming.sinks`).
 
-Event-time jobs append each hour or day once the watermark closes it and
-drop its state then; their final table adds the windows still open in the
-checkpointed state. The lateness rule is explicit and per row: a row whose
-log day lies more than one day after its event day is dropped as too late.
+Event-time jobs count by event hour or day and by log day. Once the watermark
+closes a log day, its counts are appended and their state is dropped; the
+final table sums them and adds the log days still open in the checkpointed
+state. The watermark follows the log day alone, so a device clock that is
+wrong affects no row but its own. The lateness rule is explicit and per row:
+a row whose log day lies more than one day after its event day is dropped as
+too late.
 """
 
 from __future__ import annotations
@@ -20,15 +23,15 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.dates import epoch_timestamp, log_day_is_valid, parse_log_day, utc_day, utc_hour_start
+from cohortcast.functions.dates import log_day_is_valid, parse_log_day, utc_day, utc_hour_start
 from cohortcast.operators import evaluation as ev
-from cohortcast.operators.joins import broadcast_when
+from cohortcast.operators.joins import broadcast_if_small, broadcast_when
 from cohortcast.operators.listening import link_multiplicity
-from cohortcast.streaming.sinks import (latest_values, open_window_state, read_snapshots, run_closed_windows,
+from cohortcast.streaming.sinks import (fixed_table, latest_values, open_window_state, read_snapshots, run_closed_windows,
                                         run_to_end, start_snapshots)
 
-# How long past an hour or day the stream keeps its state open; beyond the
-# allowed one-day lateness plus the log's own day boundary.
+# How far behind the newest log day another one may arrive. Log files later
+# than this are lost to the stream: raise it if deliveries can be.
 STATE_WATERMARK = "3 days"
 
 
@@ -63,11 +66,13 @@ def stream_artist_popularity(play_stream: DataFrame, cohorts: DataFrame, clean_l
                              out_dir: str) -> DataFrame:
     """Running credited plays per (cohort_id, artist_id) against fixed cohorts and song links.
 
-    Both static sides are small per key and joined to each micro-batch;
-    the stream keeps one running sum per (cohort, artist).
+    Cohorts and links are written to the output folder when the stream first
+    starts and read from there ever after. The links are broadcast while they
+    fit, so that a hit song's plays aren't shuffled to one task.
     """
     snaps, ckpt = _paths(out_dir)
-    links = link_multiplicity(clean_links)
+    cohorts = fixed_table(cohorts, os.path.join(out_dir, "fixed", "cohorts"))
+    links = broadcast_if_small(fixed_table(link_multiplicity(clean_links), os.path.join(out_dir, "fixed", "links")))
     credits = (play_stream.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
                .join(cohorts, "user_id").join(links, "song_id")
                .groupBy("cohort_id", "artist_id").agg(F.sum("link_rows").alias("plays")))
@@ -81,7 +86,8 @@ def stream_ctr_per_user(click_stream: DataFrame, cohorts: DataFrame, targets: Da
                         small: bool = False) -> DataFrame:
     """Per-user rate of a fixed routing as clicks stream in.
 
-    The cohort table and the routing are fixed before the stream starts.
+    The cohort table and the routing are written to the output folder when the
+    stream first starts and read from there ever after.
     The stream keeps each (notification, user) clicker it has counted in its
     de-duplication state, so repeated clicks, also across restarts, count
     once; a clicker counts when their cohort is routed to the notification.
@@ -89,7 +95,8 @@ def stream_ctr_per_user(click_stream: DataFrame, cohorts: DataFrame, targets: Da
     clicked, ctr_pct) for every notification with recipients.
     """
     snaps, ckpt = _paths(out_dir)
-    routes = ev.routed_cohorts(targets)
+    cohorts = fixed_table(cohorts, os.path.join(out_dir, "fixed", "cohorts"))
+    routes = fixed_table(ev.routed_cohorts(targets), os.path.join(out_dir, "fixed", "routes"))
     clicked = (click_stream.where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull())
                .select("notification_id", "user_id").dropDuplicates(["notification_id", "user_id"])
                .join(cohorts, "user_id")
@@ -123,32 +130,31 @@ def stream_first_clicks(click_stream: DataFrame, out_dir: str) -> DataFrame:
 def _split_by_log_day(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """On-time rows with a valid log day, and those without one.
 
-    Only rows with a valid log day drive the watermark: their event time
-    follows the log. Rows without one may carry any event time and still
-    count, so they are kept apart and never close a window early.
+    Rows with a valid log day carry it as `log_time` and drive the watermark.
+    Rows without one count whenever they arrive, so they are kept apart.
     """
     timed = on_time(plays)
     valid = log_day_is_valid("date")
-    return timed.where(valid), timed.where(~valid)
+    return (timed.where(valid).withColumn("log_time", parse_log_day("date").cast("timestamp"))
+            .withWatermark("log_time", STATE_WATERMARK)), timed.where(~valid)
 
 
 def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
     """Plays per song and UTC event hour; too-late rows dropped.
 
-    Rows with a valid log day are counted per hour under a watermark: each
-    hour is appended to the output once the watermark closes it, and its
-    state is dropped then. Rows without a log day keep running counts per
-    hour in a second, small stream. The returned table is the final count of
-    every hour: closed hours, hours still open in the checkpointed state,
-    and the counts of rows without a log day.
+    Rows with a valid log day are counted per hour and log day: the counts of a
+    log day are appended once the watermark closes it, and their state is
+    dropped then. Rows without a log day keep running counts per hour in a
+    second, small stream. The returned table is the final count of every
+    hour: closed log days, those still open in the checkpointed state, and the
+    rows without a log day.
     """
     dated, undated = _split_by_log_day(play_stream)
     ckpt = os.path.join(out_dir, "checkpoint")
-    hourly = (dated.withColumn("event_time", epoch_timestamp("ts"))
-              .withWatermark("event_time", STATE_WATERMARK)
-              .groupBy("song_id", F.window("event_time", "1 hour").alias("w"))
+    hourly = (dated.withColumn("hour_start", utc_hour_start("ts"))
+              .groupBy("song_id", "hour_start", F.window("log_time", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("plays"))
-              .select("song_id", F.col("w.start").alias("hour_start"), "plays"))
+              .select("song_id", "hour_start", F.col("w.start").alias("log_day"), "plays"))
     run_closed_windows(hourly, os.path.join(out_dir, "closed"), ckpt)
     undated_counts = (undated.groupBy("song_id", utc_hour_start("ts").alias("hour_start"))
                       .agg(F.count(F.lit(1)).alias("plays")))
@@ -165,21 +171,21 @@ def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
 def stream_daily_active_listeners(play_stream: DataFrame, out_dir: str) -> DataFrame:
     """Distinct listeners and plays per UTC event day; too-late rows dropped.
 
-    Rows with a valid log day are counted per (day, listener) under a
-    watermark, each pair appended once its day closes. Rows without a log
-    day keep running counts per (day, listener) in a second stream. A day's
-    listeners are its distinct pairs, its plays their sum.
+    Rows with a valid log day are counted per (day, listener) and log day, each
+    count appended once its log day closes. Rows without a log day keep running
+    counts per (day, listener) in a second stream. A day's listeners are its
+    distinct pairs, its plays their sum.
     """
     dated, undated = _split_by_log_day(play_stream)
     ckpt = os.path.join(out_dir, "checkpoint")
-    per_listener = (dated.withColumn("event_time", epoch_timestamp("ts"))
-                    .withWatermark("event_time", STATE_WATERMARK)
-                    .groupBy("user_id", F.window("event_time", "1 day").alias("w"))
+    day_start = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(86400)))
+    per_listener = (dated.withColumn("day_start", day_start)
+                    .groupBy("user_id", "day_start", F.window("log_time", "1 day").alias("w"))
                     .agg(F.count(F.lit(1)).alias("plays"))
-                    .select("user_id", F.col("w.start").alias("day_start"), "plays"))
+                    .select("user_id", "day_start", F.col("w.start").alias("log_day"), "plays"))
     run_closed_windows(per_listener, os.path.join(out_dir, "closed"), ckpt)
-    undated_counts = (undated.groupBy("user_id", F.timestamp_seconds(
-        F.col("ts") - F.pmod(F.col("ts"), F.lit(86400))).alias("day_start")).agg(F.count(F.lit(1)).alias("plays")))
+    undated_counts = (undated.groupBy("user_id", day_start.alias("day_start"))
+                      .agg(F.count(F.lit(1)).alias("plays")))
     snaps, undated_ckpt = _paths(os.path.join(out_dir, "undated"))
     run_to_end(start_snapshots(undated_counts, snaps, undated_ckpt))
     spark = play_stream.sparkSession

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortcast.sources.sinks import stage
+
 
 def start_snapshots(updates: DataFrame, out_dir: str, checkpoint_dir: str,
                     output_mode: str = "update", once: bool = True) -> StreamingQuery:
@@ -49,6 +52,16 @@ def read_snapshots(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         raise
 
 
+def fixed_table(df: DataFrame, path: str) -> DataFrame:
+    """`df` as it was when `path` was first asked for: written once, then read back on every start."""
+    try:
+        return df.sparkSession.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    return stage(df, path)
+
+
 def latest_values(snapshots: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values written by the newest micro-batch."""
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("epoch")).alias("v")
@@ -71,7 +84,7 @@ def open_window_state(spark: SparkSession, checkpoint_dir: str, schema: str) ->
     """Windows a streaming aggregation still holds open, read from its checkpointed state.
 
     Uses the state data source: one row per open (key, window) with the
-    running aggregate. Returns the key columns, the window start and the
+    running aggregate. Returns the key columns without the window and the
     aggregate value, in that order, under the names of `schema`.
     """
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -84,5 +97,5 @@ def open_window_state(spark: SparkSession, checkpoint_dir: str, schema: str) ->
     key_fields = [f.name for f in state.schema["key"].dataType.fields]
     value_field = state.schema["value"].dataType.fields[0].name
     cols = [F.col(f"key.{k}") for k in key_fields if k != "window"]
-    cols += [F.col("key.window.start"), F.col(f"value.{value_field}")]
+    cols += [F.col(f"value.{value_field}")]
     return state.select(*[c.alias(n) for c, n in zip(cols, names)])

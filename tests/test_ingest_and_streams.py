@@ -129,9 +129,9 @@ def test_hourly_stream_restart_in_log_order(spark, data_root, scratch):
     final = jobs.stream_hourly_song_plays(read_stream(spark, watched, "plays", max_files_per_trigger=1), out)
     want = listening.hourly_song_plays(jobs.on_time(plays))
     assert rows_of(final.collect()) == rows_of(want.collect())
-    # Closed hours were written once each, however many restarts.
+    # The hours of each closed log day were written once, however many restarts.
     closed = spark.read.parquet(os.path.join(out, "closed"))
-    assert closed.count() == closed.select("song_id", "hour_start").distinct().count()
+    assert closed.count() == closed.select("song_id", "hour_start", "log_day").distinct().count()
 
 
 def test_raw_ingest_writes_kept_and_rejected_rows(spark, data_root, scratch):
@@ -155,3 +155,42 @@ def test_raw_ingest_writes_kept_and_rejected_rows(spark, data_root, scratch):
     # A rerun into the same folder replaces the outputs.
     ingest.ingest_raw_inputs(raw, scratch)
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == all_rejected
+
+
+def _play_files(spark, folder, days):
+    """One file of plays per log day, in the order they are logged."""
+    for number, rows in enumerate(days):
+        spark.createDataFrame(rows, "user_id string, ts long, song_id string, date string").coalesce(1).write.parquet(
+            os.path.join(folder, f"day={number}"))
+
+
+def test_a_wrong_device_clock_loses_no_other_play(spark, scratch):
+    # Made-up plays: 2026-03-02 00:00 UTC is 1772409600; u9's clock runs a year ahead.
+    start, day, year = 1772409600, 86400, 365 * 86400
+    days = [[("u1", start, "s1", "20260302"), ("u9", start + year, "s1", "20260302")],
+            [("u1", start + day, "s1", "20260303"), ("u2", start + 60, "s1", "20260303"), ("u3", start, "s1", None)],
+            [("u2", start + 7 * day, "s1", "20260309")],
+            [("u1", start + 7 * day + 5, "s1", "20260309"), ("u1", start, "s1", "20260309")]]
+    watched = os.path.join(scratch, "in")
+    hourly, daily = os.path.join(scratch, "hourly"), os.path.join(scratch, "daily")
+    pattern = os.path.join(watched, "*")
+    for number, rows in enumerate(days):
+        _play_files(spark, os.path.join(watched, str(number)), [rows])
+        stream = lambda: read_stream(spark, os.path.join(pattern, "*"), "plays", max_files_per_trigger=1)
+        songs = jobs.stream_hourly_song_plays(stream(), hourly)
+        listeners = jobs.stream_daily_active_listeners(stream(), daily)
+    plays = {(r.hour_start.timestamp() - start) / 3600: r.plays for r in songs.select("hour_start", "plays").collect()}
+    # The last row is too late: logged a week after it was played.
+    assert sorted(plays.values()) == [1, 1, 2, 3] and sum(plays.values()) == 7
+    assert sorted((str(r.day), r.listeners, r.plays) for r in listeners.collect()) == [
+        ("2026-03-02", 3, 3), ("2026-03-03", 1, 1), ("2026-03-09", 2, 2), ("2027-03-02", 1, 1)]
+
+
+def test_cohorts_of_a_stream_stay_as_they_were_at_its_start(spark, scratch):
+    watched, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    links = spark.createDataFrame([("s1", 7)], "song_id string, artist_id long")
+    for number, cohort in enumerate([1, 2]):
+        _play_files(spark, os.path.join(watched, str(number)), [[("u1", 0, "s1", "20260302")]])
+        cohorts = spark.createDataFrame([("u1", cohort)], "user_id string, cohort_id int")
+        final = jobs.stream_artist_popularity(read_stream(spark, os.path.join(watched, "*", "*"), "plays"), cohorts, links, out)
+    assert [tuple(r) for r in final.collect()] == [(1, 7, 2)]

@@ -92,3 +92,13 @@ def test_kmeans_cohort_laws(spark):
     for i, c in assigned.items():
         groups.setdefault(c, []).append(vecs[i])
     assert cost(groups) <= cost({0: list(vecs.values())})
+
+
+def test_taste_vectors_are_the_same_when_hit_songs_are_split(spark):
+    from cohortcast.operators.training import TasteSettings, user_factors
+    rows = [(f"u{u}", "hit" if s == 0 else f"s{(u * s) % 7}", 1 + u % 3) for u in range(40) for s in range(3)]
+    counts = spark.createDataFrame(rows, "user_id string, song_id string, plays long").dropDuplicates(["user_id", "song_id"]).cache()
+    settings = TasteSettings(rank=2, iterations=2)
+    one, other = ({r.user_id: r.features for r in user_factors(counts, settings, broadcast_rows=n).collect()} for n in (1000, 1))
+    assert one.keys() == other.keys()
+    assert all(abs(a - b) < 1e-3 for user in one for a, b in zip(one[user], other[user], strict=True))
