@@ -75,3 +75,16 @@ def cohort_profile(cohorts: DataFrame, counts: DataFrame, artist_plays: DataFram
                     F.coalesce(F.col("plays"), F.lit(0)).cast("bigint").alias("plays"),
                     credits_col.alias("credits"), "top_artist_id",
                     F.when(credits_col > 0, F.col("top_plays") / credits_col).alias("top_share")))
+
+
+def artist_cohort_share(top_artists: DataFrame, cohorts: DataFrame, plays: DataFrame) -> DataFrame:
+    """How much of the targeting each top artist takes: (artist_id, cohorts, listeners, share).
+
+    listeners are the members of the artist's cohorts, whether or not they
+    played it; share is their part of all users in `plays`.
+    """
+    members = cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("members"))
+    everyone = plays.agg(F.count_distinct("user_id")).first()[0]
+    return (top_artists.select("cohort_id", "artist_id").join(members, "cohort_id")
+            .groupBy("artist_id").agg(F.count(F.lit(1)).alias("cohorts"), F.sum("members").alias("listeners"))
+            .select("artist_id", "cohorts", "listeners", (F.col("listeners") / F.lit(everyone)).alias("share")))

@@ -113,3 +113,26 @@ def hourly_song_plays(plays: DataFrame) -> DataFrame:
     """Plays per song and UTC event hour (song_id, hour_start, plays), late rows included."""
     return (timed_plays(plays).groupBy("song_id", utc_hour_start("ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("plays")))
+
+
+def similar_artists(credits: DataFrame, most: int = 5) -> DataFrame:
+    """Artists with the most listeners in common: (artist_id, rank, similar_artist_id, shared_listeners, similarity).
+
+    credits: (user_id, artist_id, ...). similarity is the share of those who
+    listen to both among those who listen to either; ties go to the lower id.
+    Each listener's artists are gathered first, and pairs are counted before
+    they are shuffled, so the work follows the catalogue, not the hits.
+    """
+    listeners = credits.select("user_id", "artist_id").distinct()
+    sizes = listeners.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    pairs = (listeners.groupBy("user_id").agg(F.collect_list("artist_id").alias("artists"))
+             .select(F.explode("artists").alias("artist_id"), "artists")
+             .select("artist_id", F.explode("artists").alias("similar_artist_id"))
+             .where("artist_id <> similar_artist_id")
+             .groupBy("artist_id", "similar_artist_id").agg(F.count(F.lit(1)).alias("shared_listeners")))
+    other = sizes.select(F.col("artist_id").alias("similar_artist_id"), F.col("listeners").alias("others"))
+    best = Window.partitionBy("artist_id").orderBy(F.desc("similarity"), "similar_artist_id")
+    return (pairs.join(sizes, "artist_id").join(other, "similar_artist_id")
+            .withColumn("similarity", F.col("shared_listeners") / (F.col("listeners") + F.col("others") - F.col("shared_listeners")))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+            .select("artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity"))

@@ -112,6 +112,10 @@ class Targeting:
     def assignments(self) -> DataFrame:
         return coh.assign_artists(self.cohorts, self.top_artists, self.cohort_tables_small)
 
+    @cached_property
+    def artist_share(self) -> DataFrame:
+        return coh.artist_cohort_share(self.top_artists, self.cohorts, self.listening.plays)
+
     @cached_property
     def merged(self) -> DataFrame:
         return coh.merge_cohorts(self.top_artists, self.cohort_tables_small)

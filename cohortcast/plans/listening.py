@@ -19,6 +19,11 @@ def play_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Listening.from_folder(spark, source_dir).counts
 
 
+def similar_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five artists that share the most listeners with each artist."""
+    return listening.similar_artists(Listening.from_folder(spark, source_dir).credits)
+
+
 def user_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users numbered densely from 0, most plays first, ties by user_id."""
     return indexing.user_index(Listening.from_folder(spark, source_dir).counts)

@@ -3,6 +3,7 @@
 import pytest
 
 from cohortcast.operators import evaluation as ev, targeting as tg
+from cohortcast.operators.listening import similar_artists
 from cohortcast.plans.context import Listening
 from cohortcast.sources.raw import RawInputs, read_table
 from small_case import COHORTS, write_exports
@@ -134,3 +135,15 @@ def test_adjusted_rand_index_of_identical_groupings(spark):
     g = spark.createDataFrame([(f"u{i}", i % 4) for i in range(40)], "user_id string, cohort_id int")
     relabelled = g.selectExpr("user_id", "cohort_id + 10 as cohort_id")
     assert ev.adjusted_rand_index(g, relabelled).first()["ari"] == pytest.approx(1.0)
+
+
+def test_artists_that_take_the_targeting(case):
+    assert rows(case.artist_share, "artist_id", "cohorts", "listeners", "share") == [
+        (10, 2, 5, 0.625), (30, 1, 1, 0.125), (40, 1, 1, 0.125)]
+
+
+def test_artists_with_shared_listeners(case):
+    # u2, u4 and u5 listen to both 10 and 20; u1 only to 10.
+    similar = similar_artists(case.listening.credits)
+    assert rows(similar, "artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity") == [
+        (10, 1, 20, 3, 0.75), (20, 1, 10, 3, 0.75)]
