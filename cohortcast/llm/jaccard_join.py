@@ -5,7 +5,7 @@ n-grams reaches a threshold. The join finds every link between different
 sets, up to links implied by others: its classes are the connected
 components of all links.
 
-1. Each document becomes a set of 64-bit gram hashes, a bitmap of 1,024 hashed
+1. Each document becomes a set of 64-bit gram hashes, a bitmap of 4,096 hashed
    bits, and a *prefix*: the few grams of which two linked sets must share
    one. Grams common in the corpus come last in the order behind the
    prefixes, so that shared boilerplate doesn't bring documents together.
@@ -39,7 +39,7 @@ from cohortcast.sources.sinks import scratch_folder, stage
 # Grams are counted by hash in this many counters: a fixed size, whatever the corpus.
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
-BITMAP_BYTES = 128
+BITMAP_BYTES = 512
 # Nodes on one side of a tile.
 TILE_NODES = 512
 # Rows of tiles that one call compares.
