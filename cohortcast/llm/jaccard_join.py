@@ -40,6 +40,8 @@ from cohortcast.sources.sinks import scratch_folder, stage
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
 BITMAP_BYTES = 512
+# Many nodes go to several tiles, so they take a bitmap folded to fewer bytes along.
+FOLDED_BYTES = 128
 # Nodes on one side of a tile.
 TILE_NODES = 512
 # Rows of tiles that one call compares.
@@ -121,7 +123,7 @@ def _count_grams(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc_id, size, set_high, set_low, bits, prefix): what the join needs of each set but its grams."""
+    """(doc_id, size, set_high, set_low, bits, folded, prefix): what the join needs of each set but its grams."""
     counts = _count_grams(docs, length)
     # How common a gram is, in doublings of the mean: the order starts with the rare ones.
     common = np.log2(1 + counts / max(counts.mean(), 1)).astype(np.uint8)
@@ -133,7 +135,7 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
             for grams in _gram_sets(batch.column(1), length):
                 size = len(grams)
                 if not size:
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None, None, None))
                     continue
                 mixed = mix(grams)
                 bits = np.zeros(BITMAP_BYTES * 8, bool)
@@ -143,30 +145,32 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 needed = size - -(-size * percent // 100) + 1
                 order = np.argsort(shared.value[_counter(grams)], kind="stable")[:needed]
                 rows.append((size, int(grams.sum().view(np.int64)), int(mixed.sum().view(np.int64)),
-                             np.packbits(bits).tobytes(), grams[order].view(np.int64)))
-            size, high, low, bits, prefix = zip(*rows, strict=True) if rows else ([],) * 5
+                             np.packbits(bits).tobytes(), np.packbits(bits.reshape(-1, FOLDED_BYTES * 8).any(0)).tobytes(),
+                             grams[order].view(np.int64)))
+            size, high, low, bits, folded, prefix = zip(*rows, strict=True) if rows else ([],) * 6
             yield pa.record_batch({
                 "doc_id": batch.column(0), "size": pa.array(size, pa.int64()),
                 "set_high": pa.array(high, pa.int64()), "set_low": pa.array(low, pa.int64()),
-                "bits": pa.array(bits, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64()))})
+                "bits": pa.array(bits, pa.binary()), "folded": pa.array(folded, pa.binary()),
+                "prefix": pa.array(prefix, pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, size long, set_high long, set_low long, bits binary, prefix array<long>")
+        describe, "doc_id long, size long, set_high long, set_low long, bits binary, folded binary, prefix array<long>")
 
 
-def _can_reach(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, percent: int) -> np.ndarray:
-    """False where the bit counts rule the threshold out.
+def _most_alike(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds from the bit counts: the largest intersection and the smallest union that two sets can have.
 
     Each bit that only one set has stands for a gram that the other lacks.
     """
     only_a = np.bitwise_count(bits_a & ~bits_b).sum(-1, dtype=np.int64)
     only_b = np.bitwise_count(bits_b & ~bits_a).sum(-1, dtype=np.int64)
-    most = np.minimum(size_a - only_a, size_b - only_b)
-    return 100 * most >= percent * (size_a + size_b - most)
+    both = np.minimum(size_a - only_a, size_b - only_b)
+    return both, size_a + size_b - both
 
 
 def _bitmaps(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint64).reshape(-1, BITMAP_BYTES // 8)
+    return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
 def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -175,9 +179,9 @@ def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int,
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                keep = _can_reach(rows["size_a"].to_numpy(), rows["size_b"].to_numpy(),
-                                  _bitmaps(rows["bits_a"]), _bitmaps(rows["bits_b"]), percent)
-                yield rows.loc[keep, ["a", "b"]]
+                both, union = _most_alike(rows["size_a"].to_numpy(), rows["size_b"].to_numpy(),
+                                          _bitmaps(rows["bits_a"]), _bitmaps(rows["bits_b"]))
+                yield rows.loc[100 * both >= percent * union, ["a", "b"]]
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,17 +201,25 @@ def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int,
         return df.join(table.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in table.columns]), side)
 
     with _Stored(pairs.sparkSession) as stored:
-        possible = stored(beside(beside(pairs, bitmaps, "b"), bitmaps, "a").mapInPandas(bounded, "a long, b long"), "pairs")
-        wanted = stored(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-        sets = stored(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
-                      .mapInArrow(gram_sets, "node long, grams binary"), "sets")
+
+        def of_nodes(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
+            """The rows of `table` that the nodes of `pairs` need; few nodes are looked up without a shuffle of the table."""
+            nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "nodes-of-pairs")
+            return table.join(broadcast_if_small(nodes), key, "left_semi")
+
+        pairs = stored(pairs, "pairs")
+        needed = stored(of_nodes(pairs, bitmaps, "node"), "bitmaps")
+        possible = stored(beside(beside(pairs, needed, "b"), needed, "a").mapInPandas(bounded, "a long, b long"), "bounded-pairs")
+        sets = stored(of_nodes(possible, docs.select("doc_id", "text"), "doc_id").mapInArrow(gram_sets, "node long, grams binary"),
+                      "sets")
         links = beside(beside(possible, sets, "b"), sets, "a").mapInArrow(intersect, "a long, b long")
         return stage(links, scratch_folder(pairs.sparkSession, "links"))
 
 
 def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components that share a gram and can reach the threshold.
+    """Pairs (a, b, alike) of nodes in different components that share a gram and can reach the threshold.
 
+    `alike` is the highest similarity that their bit counts allow.
     `members` has (gram, node, size, bits, component) and is stored. The nodes
     of a gram are dealt to blocks of about TILE_NODES; each pair of blocks is
     a tile. Tiles are compared many at a time.
@@ -230,7 +242,7 @@ def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
         tile_starts = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1])))
         mixed = np.repeat(np.minimum.reduceat(block, tile_starts) != np.maximum.reduceat(block, tile_starts),
                           np.diff(np.append(tile_starts, len(tile))))
-        found = [np.empty((2, 0), np.int64)]
+        found = [pd.DataFrame({"a": node[:0], "b": node[:0], "alike": np.empty(0)})]
         first, step = np.arange(len(rows)), 1
         while len(first):
             first = first[first + step < len(rows)]
@@ -240,13 +252,22 @@ def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
             first, second = first[near], second[near]
             new = (component[first] != component[second]) & (~mixed[first] | (block[first] != block[second]))
             one, other = first[new], second[new]
-            keep = _can_reach(size[one], size[other], bits[one], bits[other], percent)
-            found.append(np.stack((node[one[keep]], node[other[keep]])))
+            both, union = _most_alike(size[one], size[other], bits[one], bits[other])
+            keep = 100 * both >= percent * union
+            one, other = node[one[keep]], node[other[keep]]
+            found.append(pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other), "alike": both[keep] / union[keep]}))
             step += 1
-        a, b = np.concatenate(found, 1)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        return pd.concat(found).drop_duplicates(["a", "b"])
+
+    return dealt.groupBy("hand").applyInPandas(compare, "a long, b long, alike double").distinct()
 
-    return dealt.groupBy("hand").applyInPandas(compare, "a long, b long").distinct()
+
+def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components, with these as component_a and component_b."""
+    for side in ("a", "b"):
+        of_side = components.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+        pairs = pairs.join(of_side, side, "left").withColumn(f"component_{side}", F.coalesce(f"component_{side}", side))
+    return pairs.where("component_a <> component_b")
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -273,7 +294,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     nodes = written(described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node")), "nodes")
     with _Stored(spark) as stored:
         # From here on one document stands for all with the same set.
-        single = stored(described.select(F.col("doc_id").alias("node"), "size", "bits", "prefix")
+        single = stored(described.select(F.col("doc_id").alias("node"), "size", "bits", "folded", "prefix")
                         .join(broadcast_if_small(nodes.select("node")), "node", "left_semi"), "single")
         grams = single.select(F.explode("prefix").alias("gram"), "node")
         shared = stored(grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("most"))
@@ -292,10 +313,19 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         apart = stored(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                                     F.count("*").alias("nodes"))
                        .where("least <> most and nodes > 2").select("gram"), "grams-apart")
-        meeting = stored(labelled.join(apart, "gram").join(single.select("node", "bits"), "node"), "apart")
-        more = _confirm(_compare_tiles(meeting, percent), bitmaps, docs, length, percent)
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+        meeting = stored(labelled.join(apart, "gram").join(single.select("node", F.col("folded").alias("bits")), "node"), "apart")
+        possible = stored(_compare_tiles(meeting, percent), "possible")
+        # The most alike pair of each two components comes first: where it
+        # links them, their other pairs need no look at the sets.
+        closest = stored(_between(possible, components)
+                         .groupBy(F.least("component_a", "component_b"), F.greatest("component_a", "component_b"))
+                         .agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*"), "closest")
+        links = links.unionByName(_confirm(closest, bitmaps, docs, length, percent))
+        components = connected_components(links)
+        others = _between(possible, components).select("a", "b").join(closest, ["a", "b"], "left_anti")
+        more = _confirm(others, bitmaps, docs, length, percent)
+        if not more.isEmpty():
+            components = connected_components(links.unionByName(more))
     classes = (nodes.join(components, "node", "left")
                .select(*same_set, F.coalesce("component", "node").alias("component_id")))
     return (described.select("doc_id", *same_set).join(written(classes, "classes"), same_set, "left")
