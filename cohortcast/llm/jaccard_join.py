@@ -313,19 +313,20 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         apart = stored(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                                     F.count("*").alias("nodes"))
                        .where("least <> most and nodes > 2").select("gram"), "grams-apart")
-        meeting = stored(labelled.join(apart, "gram").join(single.select("node", F.col("folded").alias("bits")), "node"), "apart")
-        possible = stored(_compare_tiles(meeting, percent), "possible")
-        # The most alike pair of each two components comes first: where it
-        # links them, their other pairs need no look at the sets.
-        closest = stored(_between(possible, components)
-                         .groupBy(F.least("component_a", "component_b"), F.greatest("component_a", "component_b"))
-                         .agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*"), "closest")
-        links = links.unionByName(_confirm(closest, bitmaps, docs, length, percent))
-        components = connected_components(links)
-        others = _between(possible, components).select("a", "b").join(closest, ["a", "b"], "left_anti")
-        more = _confirm(others, bitmaps, docs, length, percent)
-        if not more.isEmpty():
-            components = connected_components(links.unionByName(more))
+        if not apart.isEmpty():
+            meeting = stored(labelled.join(apart, "gram").join(single.select("node", F.col("folded").alias("bits")), "node"), "apart")
+            possible = stored(_compare_tiles(meeting, percent), "possible")
+            # The most alike pair of each two components comes first: where it
+            # links them, their other pairs need no look at the sets.
+            closest = stored(_between(possible, components)
+                             .groupBy(F.least("component_a", "component_b"), F.greatest("component_a", "component_b"))
+                             .agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*"), "closest")
+            for first in (True, False):
+                pairs = closest if first else stored(_between(possible, components).select("a", "b")
+                                                     .join(closest, ["a", "b"], "left_anti"), "others")
+                if not pairs.isEmpty():
+                    links = links.unionByName(_confirm(pairs, bitmaps, docs, length, percent))
+                    components = connected_components(links)
     classes = (nodes.join(components, "node", "left")
                .select(*same_set, F.coalesce("component", "node").alias("component_id")))
     return (described.select("doc_id", *same_set).join(written(classes, "classes"), same_set, "left")
