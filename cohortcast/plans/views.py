@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 
 from cohortcast.plans.context import Targeting
 
+# Keeps the views apart from a session's own, which may well have one named "plays".
+VIEW_PREFIX = "targeting_"
+
 # The five notifications with the best play-weighted rate, over the views
 # registered by `register_views`.
-TOP_CTR_SPARK_SQL = """
+TOP_CTR_SPARK_SQL = f"""
 SELECT notification_id, ctr_pct
-FROM ctr_play_weighted
+FROM {VIEW_PREFIX}ctr_play_weighted
 ORDER BY ctr_pct DESC, notification_id
 LIMIT 5
 """
 
 
-def register_views(targeting: Targeting, prefix: str = "") -> list[str]:
+def register_views(targeting: Targeting, prefix: str = VIEW_PREFIX) -> list[str]:
     """Register the tables of a targeting run as temporary views; return their names."""
     tables = {
         "plays": targeting.listening.plays,

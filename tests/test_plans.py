@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from cohortcast.plans import hygiene, listening, targeting
+from cohortcast.plans import hygiene, listening, targeting, views
 from cohortcast.plans.context import Listening
 
 
@@ -48,3 +48,16 @@ def test_targeting_plan(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(t.cohort_audience)
     # The user-keyed favourite-artist step is an aggregate, not a window.
     assert "Window" not in plan_text(lis.user_top_artist)
+
+
+def test_sql_report_leaves_the_sessions_own_views_alone(spark, sf001):
+    lis = Listening.from_folder(spark, sf001)
+    t = lis.with_cohorts(lis.user_top_artist.selectExpr("user_id", "cast(pmod(artist_id, 7) as int) as cohort_id"), max_cohorts=7)
+    spark.range(3).createOrReplaceTempView("plays")
+    try:
+        report = [tuple(row) for row in views.top_ctr_sql(t).collect()]
+        assert spark.table("plays").count() == 3
+    finally:
+        spark.catalog.dropTempView("plays")
+    rates = [(row.notification_id, row.ctr_pct) for row in t.ctr_play_weighted.collect()]
+    assert report == sorted(rates, key=lambda r: (-r[1], r[0]))[:5]
