@@ -24,8 +24,7 @@ def vector_column_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usable vectors centred and scaled per dimension: (vec_id, scaled)."""
-    usable = _usable(spark, source_dir).persist()
-    return vectors.standardize(usable, "embedding").select("vec_id", "scaled")
+    return vectors.standardize(_usable(spark, source_dir), "embedding").select("vec_id", "scaled")
 
 
 def kmeans_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,4 +37,7 @@ def kmeans_fixed_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five Lloyd rounds from the vectors of the 12 smallest ids: (vec_id, cohort_id, distance)."""
     usable = _usable(spark, source_dir).persist()
     start = vectors.first_vectors_by_id(usable, "vec_id", "embedding", FIXED_START_CENTERS)
-    return vectors.kmeans_fixed_start(usable, "vec_id", "embedding", start, FIXED_START_ROUNDS)
+    assigned = vectors.kmeans_fixed_start(usable, "vec_id", "embedding", start, FIXED_START_ROUNDS)
+    # The centres are known by now; the assignment itself takes one more scan.
+    usable.unpersist()
+    return assigned
