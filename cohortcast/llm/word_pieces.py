@@ -25,14 +25,26 @@ UNKNOWN = 1 << 40
 
 
 class PieceAutomaton:
-    """Counts pieces; `initial` pieces start a word, `inner` ones continue it."""
+    """Counts pieces; `initial` pieces start a word, `inner` ones continue it.
 
-    def __init__(self, initial: Iterable[str], inner: Iterable[str]) -> None:
+    An empty initial piece is the mark of a word's start on its own. With
+    `in_bytes`, a character without a piece counts as its UTF-8 bytes.
+    """
+
+    def __init__(self, initial: Iterable[str], inner: Iterable[str], in_bytes: bool = False) -> None:
         # Node 0 starts a word, node 1 continues one.
         self.branches: list[dict[str, int]] = [{}, {}]
-        complete = {self._add(0, piece) for piece in initial if piece} | {self._add(1, piece) for piece in inner if piece}
+        self._in_bytes = in_bytes
+        initial, inner = set(initial), set(inner)
+        complete = {self._add(0, piece): 1 for piece in initial} | {self._add(1, piece): 1 for piece in inner if piece}
+        if in_bytes:
+            complete.setdefault(0, len(WORD_START.encode()))
+            for letter in set().union(*initial, *inner):
+                complete.setdefault(self._add(1, letter), len(letter.encode()))
         self.link = [-1] * len(self.branches)
         self.popped = [0] * len(self.branches)
+        if 0 in complete:
+            self.link[0], self.popped[0] = 1, complete[0]
         level = [0, 1]
         while level:
             below = []
@@ -40,7 +52,7 @@ class PieceAutomaton:
                 for letter, node in self.branches[parent].items():
                     below.append(node)
                     if node in complete:
-                        self.link[node], self.popped[node] = 1, 1
+                        self.link[node], self.popped[node] = 1, complete[node]
                         continue
                     to, popped = self.link[parent], self.popped[parent]
                     while to >= 0 and letter not in self.branches[to]:
@@ -64,10 +76,14 @@ class PieceAutomaton:
         for letter in word:
             while letter not in self.branches[node]:
                 if self.link[node] < 0:
-                    return 1 + UNKNOWN
+                    if not self._in_bytes:
+                        return 1 + UNKNOWN
+                    pieces += len(letter.encode())
+                    break
                 pieces += self.popped[node]
                 node = self.link[node]
-            node = self.branches[node][letter]
+            else:
+                node = self.branches[node][letter]
         while node > 1:
             if self.link[node] < 0:
                 return 1 + UNKNOWN
@@ -93,19 +109,20 @@ class _Counts(dict):
 @lru_cache(maxsize=1)
 def _counts(path: str) -> _Counts:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return _Counts(PieceAutomaton([p[1:] for p in pieces if p.startswith(WORD_START)],
-                                  [p for p in pieces if not p.startswith(WORD_START)]))
+    ids = range(model.get_piece_size())
+    pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    # A text can hold the mark itself, so pieces with it also continue a word.
+    return _Counts(PieceAutomaton([p[1:] for p in pieces if p.startswith(WORD_START)], pieces, any(map(model.is_byte, ids))))
 
 
 def count_pieces(docs: DataFrame, model: str) -> DataFrame:
     """Word pieces of each document (doc_id long, text string).
 
     model: path of a SentencePiece model, readable on every executor, whose
-    pieces are the vocabulary. Words lie between white space. A word with
-    letters that the vocabulary can't spell is one token. Null and empty
-    texts have none.
+    pieces are the vocabulary. Words lie between white space. A character
+    without a piece counts as its UTF-8 bytes if the model has byte pieces;
+    otherwise its whole word is one unknown token. Null and empty texts have
+    none.
 
     Returns (doc_id, n_words, n_tokens, n_unknown).
     """

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import sentencepiece
 from tokenizers import Tokenizer, models
 
 from cohortcast.llm.repeated_text import remove_repeats
@@ -28,10 +29,38 @@ def test_piece_counts_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, " \n", 1), (3, "the the", 1), (4, "the " * 50_000, 1), (5, "\U0001f9ff the", 1)],
                                  "doc_id long, text string, n_words int")
     found = {r.doc_id: tuple(r)[1:] for r in count_pieces(docs, model).collect()}
-    assert found == {1: (0, 0, 0), 2: (0, 0, 0), 3: (2, 2, 0), 4: (50_000, 50_000, 0), 5: (2, 2, 1)}
+    # The character without a piece is the mark of the word's start and four bytes.
+    assert found == {1: (0, 0, 0), 2: (0, 0, 0), 3: (2, 2, 0), 4: (50_000, 50_000, 0), 5: (2, 6, 0)}
     assert count_pieces(docs.limit(0), model).collect() == []
 
 
+def test_words_without_a_piece_for_their_start(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    vocabulary = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)}
+
+    def greedy(rest: str) -> int:
+        pieces = 0
+        while rest:
+            size = next((n for n in range(min(len(rest), 50), 0, -1) if rest[:n] in vocabulary), 0)
+            pieces += 1 if size else len(rest[0].encode())
+            rest = rest[size or 1:]
+        return pieces
+
+    words = ["ñado", "élèves", "設定を変更してください", "a\U0001f9ffb", "\U0001f9ff", "naïveté", "a▁b", "▁", "ß", "zzzz\u0378q"]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    found = {words[r.doc_id]: (r.n_tokens, r.n_unknown) for r in count_pieces(docs, path).collect()}
+    assert found == {word: (greedy("▁" + word), 0) for word in words}
+    assert found["設定を変更してください"] == (12, 0)
+
+
+def test_bytes_stand_for_letters_without_a_piece():
+    automaton = PieceAutomaton(["", "ab"], ["bcd", "é"], in_bytes=True)
+    assert {word: automaton.count(word) for word in ("ab", "a", "bcd", "bcé", "abc", "ü")} == {
+        "ab": 1, "a": 2, "bcd": 2, "bcé": 4, "abc": 2, "ü": 3}
+    assert PieceAutomaton(["", "ab"], ["c"]).count("cc") == 3
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=40)], "x") for i in range(900)]
