@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes, text_slices
+from cohortcast.llm.words import ALPHANUMERIC, Words, find_words, fingerprints, gram_hashes, text_slices
 
 # Characters of benchmark text whose fingerprints are held in memory at once.
 BLOCK_CHARS = 16_000_000
@@ -28,20 +28,6 @@ BLOCK_CHARS = 16_000_000
 PASSAGES = "array<struct<item_id: string, first: int, last: int>>"
 
 
-def _runs_of_words(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints (position, hash): the smallest gram hash of every window."""
-    length = (window + 1) // 2
-    grams = gram_hashes(hashes, length)
-    span = window - length + 1
-    if len(grams) < span:
-        return np.empty(0, np.int64), grams[:0]
-    least = np.lib.stride_tricks.sliding_window_view(grams, span).min(1)
-    # A gram is kept if some window around it has it as the smallest.
-    padded = np.concatenate((np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)))
-    kept = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(padded, span).max(1) == grams)
-    return kept, grams[kept]
-
-
 class _Items:
     """Fingerprints of a block of benchmark items, in the order of their hashes."""
 
@@ -62,7 +48,7 @@ class _Items:
                 self.short.add(count)
                 where, found = np.zeros(1, np.int64), gram_hashes(words.hashes, count)
             else:
-                where, found = _runs_of_words(words.hashes, window)
+                where, found = fingerprints(words.hashes, window)
             hashes.append(found)
             places.append(where)
             owners.append(np.full(len(found), number))
@@ -76,7 +62,7 @@ class _Items:
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(word position, item, word position in the item) of every equal fingerprint."""
-        yield from (self._look_up(*_runs_of_words(hashes, self.window)),)
+        yield from (self._look_up(*fingerprints(hashes, self.window)),)
         for count in sorted(self.short):
             grams = gram_hashes(hashes, count)
             yield self._look_up(np.arange(len(grams)), grams)

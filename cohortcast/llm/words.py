@@ -123,3 +123,17 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for place in range(length):
         grams = grams * np.uint64(_BASE) + hashes[place:place + count]
     return mix(grams)
+
+
+def fingerprints(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints (position, hash): the smallest gram hash of every window."""
+    length = (window + 1) // 2
+    grams = gram_hashes(hashes, length)
+    span = window - length + 1
+    if len(grams) < span:
+        return np.empty(0, np.int64), grams[:0]
+    least = np.lib.stride_tricks.sliding_window_view(grams, span).min(1)
+    # A gram is kept if some window around it has it as the smallest.
+    padded = np.concatenate((np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)))
+    kept = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(padded, span).max(1) == grams)
+    return kept, grams[kept]

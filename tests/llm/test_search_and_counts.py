@@ -93,3 +93,19 @@ def test_repeated_passages_leave_their_offsets(spark):
     start, end, _ = rows[2].removed[0]
     assert texts[2][start:end] == passage.upper() + "  "
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_passages_within_lines_are_removed_whole(spark):
+    rng = random.Random(2)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(8)]
+    shared = [f"p{i}É" for i in range(50)]
+    passage, wrapped = " ".join(shared), "\n".join(" ".join(shared[i:i + 7]) for i in range(0, 50, 7))
+    texts = {1: f"{own[0]} {passage} {own[1]}", 2: f"{own[2]} {passage.lower()} {own[3]}", 3: f"{own[4]}\n{wrapped} {own[5]}",
+             4: f"{own[6]} {' '.join(shared[1:])} {own[7]}", 5: "again " * 120}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert {i: r.text for i, r in rows.items()} == {
+        **texts, 2: f"{own[2]} {own[3]}", 3: f"{own[4]}\n{own[5]}", 5: "again " * 50}
+    assert {i: r.n_words for i, r in rows.items()} == {1: 0, 2: 50, 3: 50, 4: 0, 5: 70}
+    start, end, source = rows[2].removed[0]
+    assert (texts[2][start:end], source) == (passage.lower() + " ", 1)
