@@ -26,31 +26,31 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 # A pair is worth a rule from this many occurrences on.
 LEAST_PAIRS = 16
-# Symbols are stored in 16 bits as long as ids and rules fit.
+# Symbols are stored in 16 bits, with rules for the numbers that the ids leave
+# free, or in 32 bits if the ids leave none.
 SYMBOLS = 1 << 16
-ROUNDS = 4
 
 SHARDS = ("part int, shard int, n_ids long, doc_ids array<long>, counts array<int>, "
           "first_rule int, rules binary, lengths binary, symbols binary")
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs by new symbols: returns (symbols, rules).
+def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace frequent pairs by new symbols until none is left, or no free symbol: returns (symbols, rules).
 
     Rule i is the pair that symbol first_rule + i stands for; a pair holds only
     ids and earlier symbols. `ids` must be below `first_rule`.
     """
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
-    free = max(SYMBOLS - first_rule, 0)
-    for left in range(rounds, 0, -1):
-        if len(symbols) < 2 or not free:
-            break
-        pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
+    wide = first_rule >= SYMBOLS
+    free = (1 << 32 if wide else SYMBOLS) - first_rule
+    word, half = (np.uint64, np.uint64(32)) if wide else (np.uint32, np.uint32(16))
+    while len(symbols) > 1 and free:
+        pairs = symbols[:-1].astype(word) << half | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
         counts = np.diff(edges)
-        # Each round takes its share of the free symbols, for the most frequent pairs.
-        share = -(-free // left)
+        # Each round takes half of the free symbols, for the most frequent pairs; the rest is for pairs of new symbols.
+        share = -(-free // 2)
         frequent = np.flatnonzero(counts >= LEAST_PAIRS)
         if len(frequent) > share:
             frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:share]])
@@ -59,7 +59,8 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS) -> tuple[np
         chosen = ordered[edges[frequent]]
         # Most pairs aren't frequent: a table of hashed bits says so at once.
         def slot(pairs: np.ndarray) -> np.ndarray:
-            return pairs * np.uint32(0x9E3779B1) >> np.uint32(12)
+            return (pairs ^ pairs >> half).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(12) if wide \
+                else pairs * np.uint32(0x9E3779B1) >> np.uint32(12)
 
         known = np.zeros(1 << 20, bool)
         known[slot(chosen)] = True
@@ -76,7 +77,7 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = ROUNDS) -> tuple[np
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
         symbols = symbols[keep]
-        rules.append(np.stack((chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)), 1))
+        rules.append(np.stack((chosen >> half, chosen & ((word(1) << half) - word(1))), 1).astype(np.uint32))
         free -= len(chosen)
     return symbols, np.concatenate(rules)
 

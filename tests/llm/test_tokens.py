@@ -44,6 +44,15 @@ def test_grammar_round_trip_from_any_position(ids, start, end):
     assert token_files.read_ids(shard, start, end).tolist() == ids[start:end].tolist()
 
 
+@pytest.mark.parametrize("first_rule", [1000, 1 << 16, 250_000])
+def test_a_symbol_can_stand_for_a_long_passage(first_rule):
+    passage = np.random.default_rng(3).permutation(first_rule)[:512].astype(np.uint32)
+    ids = np.tile(passage, 400)
+    symbols, rules = token_files.compress(ids, first_rule)
+    assert len(symbols) <= 40 and token_files.rule_lengths(rules, first_rule).max() >= 512
+    assert (token_files.expand(symbols, rules, first_rule) == ids).all()
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch, monkeypatch):
     docs = spark.createDataFrame([(i * 7 % 11, text, "x") for i, text in enumerate(TEXTS)], "doc_id long, text string, start string")
     rows = token_files.token_file_report(docs, PATHS[0], f"{scratch}/tokens").orderBy("doc_id").collect()
