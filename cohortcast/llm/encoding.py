@@ -5,8 +5,8 @@ has met before. Both tokenizer kinds used here split a text at white space
 before anything else, so the ids of a text are the ids of its white-space
 pieces one after another. `TextEncoder` keeps the ids of the pieces it has
 met and asks the tokenizer only for new ones. The ids are those of
-`Tokenizer.encode(text, add_special_tokens=False)` with the strings of
-special tokens read as ordinary text.
+`Tokenizer.encode(text, add_special_tokens=False)`; a text that holds the
+string of an added token, such as an end mark, goes to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -73,11 +73,14 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._split = self._splitter(config)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content for token in added]
+        # Added tokens that are sought in the normalized text can't be told from the text itself.
+        sought_later = self._tokenizer.normalizer and any(token.normalized for token in added)
+        self._split = self._whole if sought_later else self._splitter(config)
         self._normalize = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str
         self._letters = _Letters(self._units_of)
         self._pieces = _Memo(self._encode_piece)
@@ -97,6 +100,9 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of `text` as little-endian unsigned 32-bit integers."""
+        for token in self._added:
+            if token in text:
+                return self._whole(text)
         return self._split(text)
 
     def _whole(self, text: str) -> bytes:

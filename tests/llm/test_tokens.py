@@ -18,9 +18,14 @@ TEXTS = [None, "", " ", "\n\n", "a  b", "x \n y \n", "The end. The end.\nNext, l
 
 
 def plain_ids(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+
+
+def test_strings_of_added_tokens_are_those_tokens():
+    # A made-up text with an end mark in it.
+    text = "a <|endoftext|> b"
+    assert np.frombuffer(encoding.encoder(PATHS[0]).encode(text), "<u4").tolist() == [320, 49407, 321]
+    assert np.frombuffer(encoding.encoder(PATHS[1]).encode(text), "<u4").tolist() == plain_ids(PATHS[1], text)
 
 
 @pytest.mark.parametrize("path", PATHS)
