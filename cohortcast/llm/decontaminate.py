@@ -116,15 +116,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_chars + 1
+    if blocks == 1:
+        return _passages_of_block(docs, items.distinct().toPandas(), window).drop("text_hash")
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toPandas()
         passages = _passages_of_block(docs, part, window)
         found = passages if found is None else found.unionByName(passages)
-    if blocks == 1:
-        return found
-    return (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                        F.flatten(F.collect_list("passages")).alias("passages")))
+    # Each block has every row of the documents once. Equal rows have equal passages, so
+    # they are merged together and then returned as often as they came.
+    return (found.groupBy("doc_id", "text_hash")
+            .agg(F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("passages"),
+                 (F.count("*") / blocks).cast("int").alias("times"))
+            .select("doc_id", "n_words", "passages", F.explode(F.sequence(F.lit(1), "times")).alias("time")).drop("time"))
 
 
 def _passages_of_block(docs: DataFrame, items: pd.DataFrame, window: int) -> DataFrame:
@@ -141,9 +145,10 @@ def _passages_of_block(docs: DataFrame, items: pd.DataFrame, window: int) -> Dat
                 passages.extend([[dict(zip(("item_id", "first", "last"), p, strict=True)) for p in each]
                                  for each in block.passages(words)])
             yield pa.record_batch({"doc_id": batch.column(0), "n_words": pa.array(counts, pa.int64()),
-                                   "passages": pa.array(passages, kind)})
+                                   "passages": pa.array(passages, kind), "text_hash": batch.column(2)})
 
-    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id long, n_words long, passages {PASSAGES}")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(search, f"doc_id long, n_words long, passages {PASSAGES}, text_hash long"))
 
 
 def words_covered(passages: str) -> Column:

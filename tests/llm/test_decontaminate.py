@@ -57,6 +57,14 @@ def test_hits_equal_those_of_comparing_all_windows(spark):
         {r.doc_id: {tuple(p) for p in r.passages} for r in rows}
 
 
+def test_repeated_rows_stay_whatever_the_size_of_the_benchmark(spark):
+    docs = spark.createDataFrame([(1, "x a b c"), (1, "x a b c"), (1, "d e f"), (2, None), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, text) for i, text in enumerate(["a b c", "d e f", "b c", "g h"])], "item_id long, text string")
+    whole, in_blocks = (sorted((r.doc_id, r.n_words, r.passages) for r in benchmark_passages(docs, items, block_chars=size).collect())
+                        for size in (1000, 4))
+    assert in_blocks == whole and [row[:2] for row in whole] == [(1, 3), (1, 4), (1, 4), (2, 0), (2, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
