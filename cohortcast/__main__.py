@@ -2,9 +2,11 @@
 
     spark-submit run_cohortcast.py targeting /data/exports /data/out
     python -m cohortcast ingest /data/exports /data/out
+    python -m cohortcast targeting-chosen /data/exports /data/out --format csv --notifications 9563,9673
 
 The folder holds `plays.parquet`, `song_artists.parquet`,
-`notification_artists.parquet` and `notification_clicks.parquet`. Outputs go
+`notification_artists.parquet` and `notification_clicks.parquet`, or the same
+tables as `.csv`: headerless files, or folders of them. Outputs go
 to the output folder and are replaced on a rerun. When the session names no
 `spark.checkpoint.dir`, checkpoints go to `<out_dir>/_checkpoints`, which
 lives wherever the outputs do.
@@ -20,20 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.training import ClusterSettings, TasteSettings
 from cohortcast.plans import ingest, targeting, training
-from cohortcast.sources.raw import read_inputs, table_path
+from cohortcast.sources.raw import RawInputs, read_inputs, table_path
+
+Job = Callable[[SparkSession, argparse.Namespace, TasteSettings, ClusterSettings], DataFrame]
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
+    return read_inputs(spark, args.source_dir, args.format)
 
-Job = Callable[[SparkSession, str, str, TasteSettings, ClusterSettings], DataFrame]
 
 JOBS: dict[str, Job] = {
-    "targeting": lambda spark, src, out, taste, clusters: targeting.run_targeting(
-        read_inputs(spark, src), out, taste=taste, clusters=clusters),
-    "targeting-per-user": lambda spark, src, out, taste, clusters: targeting.run_targeting_per_user(
-        read_inputs(spark, src), out, taste=taste, clusters=clusters),
-    "train-cohorts": lambda spark, src, out, taste, clusters: training.run_cohort_training(
-        spark, table_path(src, "plays"), out, taste=taste, clusters=clusters),
-    "cohort-stability": lambda spark, src, out, taste, clusters: training.run_cohort_stability(
-        spark, table_path(src, "plays"), out, taste=taste, clusters=clusters),
-    "ingest": lambda spark, src, out, taste, clusters: ingest.ingest_raw_inputs(read_inputs(spark, src), out),
+    "targeting": lambda spark, args, taste, clusters: targeting.run_targeting(
+        _inputs(spark, args), args.out_dir, taste=taste, clusters=clusters),
+    "targeting-per-user": lambda spark, args, taste, clusters: targeting.run_targeting_per_user(
+        _inputs(spark, args), args.out_dir, taste=taste, clusters=clusters),
+    "targeting-chosen": lambda spark, args, taste, clusters: targeting.run_chosen_targeting(
+        _inputs(spark, args), args.out_dir, args.notifications, taste=taste, clusters=clusters),
+    "train-cohorts": lambda spark, args, taste, clusters: training.run_cohort_training(
+        spark, table_path(args.source_dir, "plays", args.format), args.out_dir, args.format, taste=taste, clusters=clusters),
+    "cohort-stability": lambda spark, args, taste, clusters: training.run_cohort_stability(
+        spark, table_path(args.source_dir, "plays", args.format), args.out_dir, fmt=args.format, taste=taste, clusters=clusters),
+    "ingest": lambda spark, args, taste, clusters: ingest.ingest_raw_inputs(_inputs(spark, args), args.out_dir),
 }
 
 
@@ -45,6 +54,9 @@ def main(argv: list[str] | None = None) -> DataFrame:
     parser.add_argument("--k", type=int, default=ClusterSettings.k, help="number of cohorts")
     parser.add_argument("--rank", type=int, default=TasteSettings.rank, help="taste vector length")
     parser.add_argument("--iterations", type=int, default=TasteSettings.iterations, help="factorisation sweeps")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the exports")
+    parser.add_argument("--notifications", type=lambda text: [int(part) for part in text.split(",")],
+                        help="ids for targeting-chosen, separated by commas (default: the five most clicked)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cohortcast-{args.job}").getOrCreate()
@@ -54,7 +66,7 @@ def main(argv: list[str] | None = None) -> DataFrame:
         spark.sparkContext.setCheckpointDir(folder)
     taste = TasteSettings(rank=args.rank, iterations=args.iterations)
     clusters = ClusterSettings(k=args.k)
-    result = JOBS[args.job](spark, args.source_dir, args.out_dir, taste, clusters)
+    result = JOBS[args.job](spark, args, taste, clusters)
     result.show(truncate=False)
     return result
 

@@ -1,6 +1,7 @@
 """Column expressions that read the identifiers of the raw exports.
 
-Artist ids arrive as free text ('2510', '2510.0', ' 2510 ', 'NaN', 'unknown').
+Artist ids arrive as free text ('2510', '2510.0', ' 2510 ', 'NaN', 'unknown'),
+and so do notification ids in CSV exports.
 Every expression here is a built-in Spark expression, so it stays inside
 whole-stage code generation and never leaves the JVM.
 """
@@ -27,8 +28,8 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(c, _EDGE_WHITESPACE, "")
 
 
-def parse_artist_id(c: Column | str) -> Column:
-    """Read artist text as a 64-bit id, or null when the text is not valid.
+def parse_id(c: Column | str) -> Column:
+    """Read id text as a 64-bit id, or null when the text is not valid.
 
     Valid text, once trimmed, is a finite decimal number whose value is whole
     and fits in 64 bits: '2510', '2510.0', ' 2510 ' and '2.51e3' all read as 2510.
@@ -49,7 +50,7 @@ def parse_artist_id(c: Column | str) -> Column:
 
 def artist_text_is_valid(c: Column | str) -> Column:
     """True when the artist text parses to an id, false otherwise (also for null)."""
-    return F.coalesce(parse_artist_id(c).isNotNull(), F.lit(False))
+    return F.coalesce(parse_id(c).isNotNull(), F.lit(False))
 
 
 def normalized_user_id(c: Column | str) -> Column:

@@ -8,10 +8,17 @@ scan and reads only the columns a cleaned table keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from cohortcast.functions.ids import parse_artist_id
+from cohortcast.functions.ids import parse_id
+
+
+def _notification_id(raw: DataFrame) -> Column:
+    """The notification id of a raw table; CSV exports give it as text."""
+    column = F.col("notification_id")
+    return parse_id(column) if isinstance(raw.schema["notification_id"].dataType, StringType) else column
 
 
 def clean_plays(plays: DataFrame) -> DataFrame:
@@ -33,29 +40,30 @@ def clean_plays_with_time(plays: DataFrame) -> DataFrame:
 def clean_song_artists(song_artists: DataFrame) -> DataFrame:
     """Typed song-artist links (song_id, artist_id bigint); invalid artist text dropped."""
     return (song_artists
-            .select("song_id", parse_artist_id("artist_id").alias("artist_id"))
+            .select("song_id", parse_id("artist_id").alias("artist_id"))
             .where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()))
 
 
 def clean_notification_artists(notification_artists: DataFrame) -> DataFrame:
     """Typed notification-artist links (notification_id, artist_id bigint)."""
     return (notification_artists
-            .select("notification_id", parse_artist_id("artist_id").alias("artist_id"))
+            .select(_notification_id(notification_artists).alias("notification_id"), parse_id("artist_id").alias("artist_id"))
             .where(F.col("notification_id").isNotNull() & F.col("artist_id").isNotNull()))
 
 
 def clean_notification_clicks(notification_clicks: DataFrame) -> DataFrame:
     """Clicks naming a notification and a user: (notification_id, user_id), repeats kept."""
     return (notification_clicks
-            .where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull())
-            .select("notification_id", "user_id"))
+            .select(_notification_id(notification_clicks).alias("notification_id"), "user_id")
+            .where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull()))
 
 
-def _reason(key, value, value_is_artist: bool):
-    missing = key.isNull() | value.isNull()
-    if not value_is_artist:
-        return F.when(missing, F.lit("missing"))
-    return F.when(missing, F.lit("missing")).when(parse_artist_id(value).isNull(), F.lit("invalid"))
+def _reason(key: Column, value: Column, ids: list[Column]) -> Column:
+    """`ids` are null where an id text can't be read."""
+    reason = F.when(key.isNull() | value.isNull(), F.lit("missing"))
+    for read in ids:
+        reason = reason.when(read.isNull(), F.lit("invalid"))
+    return reason
 
 
 def quarantine(table_name: str, raw: DataFrame) -> DataFrame:
@@ -72,11 +80,14 @@ def quarantine(table_name: str, raw: DataFrame) -> DataFrame:
     }
     key_name, value_name, value_is_artist = fields[table_name]
     key, value = F.col(key_name), F.col(value_name)
+    ids = [parse_id(value)] if value_is_artist else []
+    if key_name == "notification_id":
+        ids.append(_notification_id(raw))
     return (raw
             .select(F.lit(table_name).alias("table_name"),
                     key.cast("string").alias("key_text"),
                     value.cast("string").alias("value_text"),
-                    _reason(key, value, value_is_artist).alias("reason"))
+                    _reason(key, value, ids).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -30,6 +30,12 @@ def click_counts(clean_clicks: DataFrame) -> DataFrame:
     return clean_clicks.groupBy("notification_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def clicker_counts(clean_clicks: DataFrame) -> DataFrame:
+    """Users who clicked each notification, repeats once: (notification_id, clickers)."""
+    return (clean_clicks.select("notification_id", "user_id").distinct()
+            .groupBy("notification_id").agg(F.count(F.lit(1)).alias("clickers")))
+
+
 def clicked_counts(matched: DataFrame) -> DataFrame:
     """Play-weighted clicks per notification: (notification_id, clicked)."""
     return matched.groupBy("notification_id").agg(F.sum("matched").alias("clicked"))

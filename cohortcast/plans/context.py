@@ -149,6 +149,18 @@ class Targeting:
     def cohort_audience(self) -> DataFrame:
         return tg.cohort_audience(self.targets, self.cohorts, self.routes_small)
 
+    def only(self, notification_ids: DataFrame) -> "Targeting":
+        """The same targeting for chosen notifications: links and clicks of all others are left out at once.
+
+        Cohorts and their artists don't depend on notifications, so each
+        chosen one keeps its audience and its rates.
+        """
+        lis = Listening(self.listening.raw, self.listening.counts)
+        chosen = broadcast_if_small(notification_ids.select("notification_id").distinct())
+        lis.notification_links = self.listening.notification_links.join(chosen, "notification_id", "left_semi")
+        lis.clicks = self.listening.clicks.join(chosen, "notification_id", "left_semi")
+        return Targeting(lis, self.cohorts, self.max_cohorts)
+
     # Rates are computed from the clicks and per-cohort tables; the audiences
     # above are listed only when asked for.
 

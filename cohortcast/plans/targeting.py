@@ -124,6 +124,41 @@ def run_targeting_per_user(raw: RawInputs, out_dir: str, top_n: int = 5,
     return spark.read.parquet(os.path.join(out_dir, "top_ctr_per_user"))
 
 
+def run_chosen_targeting(raw: RawInputs, out_dir: str, notification_ids: list[int] | None = None, top_n: int = 5,
+                         taste: TasteSettings = TasteSettings(),
+                         clusters: ClusterSettings = ClusterSettings()) -> DataFrame:
+    """The whole targeting job for notifications that the caller chooses, with the per-user rate.
+
+    notification_ids: by default the `top_n` notifications with the most
+    clickers, ties to the lower id. Writes the cohorts, the report, the mean
+    rate of the listed notifications that have one, and for each the users it
+    reaches and their artist (Parquet and CSV, one folder per notification; a
+    notification that reaches nobody has none).
+
+    Returns one row per listed id: notification_id, clickers (users with a
+    click on it), sent, clicked and ctr_pct (0, 0 and null if it reaches nobody).
+    """
+    spark = raw.plays.sparkSession
+    lis = _listening_with_staged_counts(raw, out_dir)
+    clickers = ev.clicker_counts(lis.clicks)
+    if notification_ids is None:
+        listed = clickers.orderBy(F.desc("clickers"), "notification_id").limit(top_n).select("notification_id")
+    else:
+        listed = spark.createDataFrame([(i,) for i in sorted(set(notification_ids))], "notification_id long")
+    listed = stage(listed, os.path.join(out_dir, "listed"))
+    t = lis.with_cohorts(train_and_write_cohorts(lis.counts, out_dir, taste, clusters), clusters.k).only(listed)
+    # The audiences and the rates both start from it.
+    t.top_artists = stage(t.top_artists, os.path.join(out_dir, "top_artists"))
+    export_audiences(t.cohort_audience, listed, os.path.join(out_dir, "audiences"), bounded=True)
+    report = listed.join(ev.clicker_counts(t.listening.clicks), "notification_id", "left").join(
+        t.ctr_per_user, "notification_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("clickers", "sent", "clicked")]
+    report = stage(report.select("notification_id", *counts, "ctr_pct"), os.path.join(out_dir, "report"))
+    mean = stage(ev.mean_rate(report.where("ctr_pct is not null")), os.path.join(out_dir, "mean_ctr"))
+    write_csv(mean, os.path.join(out_dir, "mean_ctr_csv"), single_file=True)
+    return report
+
+
 def run_time_split(raw: RawInputs, out_dir: str, cutoff: str = "2026-03-16",
                    taste: TasteSettings = TasteSettings(),
                    clusters: ClusterSettings = ClusterSettings()) -> DataFrame:

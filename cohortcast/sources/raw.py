@@ -2,8 +2,9 @@
 
 Every table is read with a fixed schema, never an inferred one: inference
 costs an extra pass over the data and binds columns by guesswork. Exports
-come either as Parquet or as headerless CSV (as the service exports them);
-both give the same columns and types.
+come either as Parquet or as headerless CSV (as the service exports them).
+Both give the same columns; only notification ids, which the CSV exports
+write as decimal text (`9563.0`), stay text there until cleaning reads them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortcast.functions.ids import parse_id
+
 PLAYS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("ts", T.LongType()),
@@ -52,10 +55,25 @@ SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = ("plays", "song_artists", "notification_artists", "notification_clicks")
 
+# Text comes back as it was written: spaces, doubled quotes and line breaks
+# included. An empty field is null, a quoted empty one is empty text.
+CSV_OPTIONS = {
+    "header": False, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    # Only a value that no text has tells null from empty text.
+    "nullValue": "\x00null", "mode": "PERMISSIVE",
+}
+
+
+def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a table inside a folder of exports (`<dir>/<name>.parquet` or `.csv`)."""
+    return os.path.join(source_dir, f"{name}.{fmt}")
+
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a table inside a folder of exports (`<dir>/<name>.parquet`)."""
-    return os.path.join(source_dir, f"{name}.parquet")
+def csv_schema(name: str) -> T.StructType:
+    """The columns of a CSV export: those of the table, with notification ids as text."""
+    return T.StructType([T.StructField(f.name, T.StringType() if f.name == "notification_id" else f.dataType)
+                         for f in SCHEMAS[name]])
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -71,14 +89,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one raw table with its fixed schema.
 
     `fmt` is 'parquet' or 'csv' (headerless, columns by position). Paths may be
-    files, folders or globs on any Hadoop file system.
+    files, folders or globs on any Hadoop file system. A CSV file is read by
+    one task, since a line break may lie within a text: export large tables
+    as many files.
     """
-    schema = SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
     if fmt == "csv":
         # Bad values become nulls; the cleaning layer decides what to keep.
-        return spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
+        return spark.read.schema(csv_schema(name)).options(**CSV_OPTIONS).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -95,9 +114,9 @@ class RawInputs:
         return getattr(self, name)
 
 
-def read_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
-    """Read the four raw tables of a folder holding `<name>.parquet` exports."""
-    return RawInputs(**{n: read_table(spark, table_path(source_dir, n), n) for n in RAW_TABLES})
+def read_inputs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawInputs:
+    """Read the four raw tables of a folder holding `<name>.parquet` or `<name>.csv` exports."""
+    return RawInputs(**{n: read_table(spark, table_path(source_dir, n, fmt), n, fmt) for n in RAW_TABLES})
 
 
 def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,9 +127,11 @@ def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Read a raw table as a stream of files arriving in a folder (or one file, or a glob)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name] if fmt != "csv" else csv_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", False).csv(path)
+        rows = reader.options(**CSV_OPTIONS).csv(path)
+        # Streams have no cleaning of their own for ids.
+        return rows.withColumn("notification_id", parse_id("notification_id")) if "notification_id" in rows.columns else rows
     return reader.format(fmt).load(path)

@@ -3,7 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import parse_log_day, utc_day, utc_hour_start
-from cohortcast.functions.ids import parse_artist_id
+from cohortcast.functions.ids import parse_id
 
 
 def test_artist_id_parsing(spark):
@@ -12,7 +12,7 @@ def test_artist_id_parsing(spark):
              ("9223372036854775808", None), ("2510.5", None), ("NaN", None), ("unknown", None),
              ("", None), ("   ", None), ("1e3", 1000), ("-2.51E+3", -2510), ("15e-1", None), ("1e-30", None), ("1e30", None), ("0e5", 0), ("25 10", None), (None, None)]
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
-    got = dict((r["t"], r["v"]) for r in df.select("t", parse_artist_id("t").alias("v")).collect())
+    got = dict((r["t"], r["v"]) for r in df.select("t", parse_id("t").alias("v")).collect())
     for text, want in cases:
         assert got[text] == want, text
 
