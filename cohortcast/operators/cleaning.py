@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cohortcast.functions.dates import parse_log_day
 from cohortcast.functions.ids import parse_id
 
 
@@ -58,6 +59,13 @@ def clean_notification_clicks(notification_clicks: DataFrame) -> DataFrame:
             .where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull()))
 
 
+def clean_dated_clicks(notification_clicks: DataFrame) -> DataFrame:
+    """Cleaned clicks with their day: (notification_id, user_id, day), day null unless a valid yyyymmdd."""
+    return (notification_clicks
+            .select(_notification_id(notification_clicks).alias("notification_id"), "user_id", parse_log_day("date").alias("day"))
+            .where(F.col("notification_id").isNotNull() & F.col("user_id").isNotNull()))
+
+
 def _reason(key: Column, value: Column, ids: list[Column]) -> Column:
     """`ids` are null where an id text can't be read."""
     reason = F.when(key.isNull() | value.isNull(), F.lit("missing"))

@@ -40,6 +40,12 @@ NOTIFICATION_CLICKS_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
 ])
 
+NOTIFICATION_DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("notification_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("day", T.StringType()),
+])
+
 EMBEDDINGS_SCHEMA = T.StructType([
     T.StructField("vec_id", T.LongType()),
     T.StructField("embedding", T.ArrayType(T.FloatType())),
@@ -50,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "song_artists": SONG_ARTISTS_SCHEMA,
     "notification_artists": NOTIFICATION_ARTISTS_SCHEMA,
     "notification_clicks": NOTIFICATION_CLICKS_SCHEMA,
+    "notification_deliveries": NOTIFICATION_DELIVERIES_SCHEMA,
     "embeddings": EMBEDDINGS_SCHEMA,
 }
 
@@ -119,6 +126,11 @@ def read_inputs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> R
     return RawInputs(**{n: read_table(spark, table_path(source_dir, n, fmt), n, fmt) for n in RAW_TABLES})
 
 
+def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the log of sent notifications (notification_id, user_id, day) of an export folder."""
+    return read_table(spark, table_path(source_dir, "notification_deliveries"), "notification_deliveries")
+
+
 def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the `embeddings` table (vec_id, embedding) of an export folder."""
     return read_table(spark, table_path(source_dir, "embeddings"), "embeddings")

@@ -44,3 +44,9 @@ def stream_daily_active_listeners(spark: SparkSession, source_dir: str) -> DataF
 def click_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned click table ingested from the streamed click log."""
     return jobs.click_ingest_stream(_clicks(spark, source_dir), scratch_folder(spark, "click_ingest_stream"))
+
+
+def stream_click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First click within three days on each notification sent, from the streamed delivery and click logs."""
+    deliveries = read_stream(spark, table_glob(source_dir, "notification_deliveries"), "notification_deliveries")
+    return jobs.stream_click_attribution(deliveries, _clicks(spark, source_dir), scratch_folder(spark, "stream_click_attribution"))

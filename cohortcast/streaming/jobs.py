@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import log_day_is_valid, parse_log_day, utc_day, utc_hour_start
 from cohortcast.operators import evaluation as ev
+from cohortcast.operators.cleaning import clean_notification_artists
+from cohortcast.operators.cohorts import assign_artists
 from cohortcast.operators.joins import broadcast_if_small, broadcast_when
 from cohortcast.operators.listening import link_multiplicity
 from cohortcast.streaming.sinks import (fixed_table, latest_values, open_window_state, read_snapshots, run_closed_windows,
@@ -221,3 +223,54 @@ def click_ingest_stream(click_stream: DataFrame, out_dir: str) -> DataFrame:
     spark = click_stream.sparkSession
     return (read_snapshots(spark, clean_dir, "notification_id bigint, user_id string, date string")
             .select("notification_id", "user_id", "date"))
+
+
+def stream_click_attribution(delivery_stream: DataFrame, click_stream: DataFrame, out_dir: str, days: int = 3) -> DataFrame:
+    """First click on each sent notification within `days` days, from a stream of deliveries and one of clicks.
+
+    Both streams feed one state for each (notification, user): the earliest
+    delivery day and the days of the clicks. A click may thus arrive before
+    its delivery, and a delivery logged late may still move the days that
+    count; repeated rows change nothing. The state holds a few days for each
+    pair and stays as long as its rows may still change.
+
+    Returns (notification_id, user_id, sent_day, click_day), click_day null
+    without such a click. Rows without a user or a valid day are ignored.
+    """
+    snaps, ckpt = _paths(out_dir)
+    no_day = F.lit(None).cast("date")
+    sent = delivery_stream.select("notification_id", "user_id", parse_log_day("day").alias("sent"), no_day.alias("clicked"))
+    clicked = click_stream.select("notification_id", "user_id", no_day.alias("sent"), parse_log_day("date").alias("clicked"))
+    usable = "notification_id is not null and user_id is not null and coalesce(sent, clicked) is not null"
+    pairs = (sent.unionByName(clicked).where(usable).groupBy("notification_id", "user_id")
+             .agg(F.min("sent").alias("sent_day"), F.collect_set("clicked").alias("click_days")).where("sent_day is not null"))
+    in_time = F.filter("click_days", lambda day: (day >= F.col("sent_day")) & (day <= F.date_add("sent_day", days)))
+    run_to_end(start_snapshots(pairs.select("notification_id", "user_id", "sent_day", F.array_min(in_time).alias("click_day")),
+                               snaps, ckpt))
+    written = read_snapshots(delivery_stream.sparkSession, snaps,
+                             "notification_id bigint, user_id string, sent_day date, click_day date")
+    return latest_values(written, ["notification_id", "user_id"], ["sent_day", "click_day"])
+
+
+def stream_release_audience(link_stream: DataFrame, cohorts: DataFrame, top_artists: DataFrame, out_dir: str) -> DataFrame:
+    """Users to notify as links of notifications to artists arrive: (notification_id, user_id, artist_id).
+
+    A link reaches all members of the cohorts whose top artist it names.
+    Their table is written when the stream first starts and read ever after.
+    The stream remembers the (notification, artist) pairs it has seen, not the
+    users: a cohort has one artist, so nobody gets a notification twice.
+    Each batch appends its recipients to a folder of its own, which a replay
+    after a restart rewrites.
+    """
+    out, ckpt = _paths(out_dir)
+    members = fixed_table(assign_artists(cohorts, top_artists).select("user_id", "artist_id"), os.path.join(out_dir, "fixed", "members"))
+    new_links = clean_notification_artists(link_stream).dropDuplicates(["notification_id", "artist_id"])
+
+    def write_batch(links: DataFrame, epoch_id: int) -> None:
+        reached = members.join(broadcast_if_small(links), "artist_id").select("notification_id", "user_id", "artist_id")
+        reached.write.mode("overwrite").parquet(os.path.join(out, f"epoch={epoch_id}"))
+
+    run_to_end(new_links.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt)
+               .trigger(availableNow=True).start())
+    schema = "notification_id bigint, user_id string, artist_id bigint"
+    return read_snapshots(link_stream.sparkSession, out, schema).select("notification_id", "user_id", "artist_id")

@@ -4,6 +4,7 @@ views under their own names."""
 
 from cohortcast.plans.hygiene_sql import LOG_DAY
 from cohortcast.plans.listening_sql import PLAY_COUNTS_SQL
+from cohortcast.plans.sends_sql import SENDS_CTE
 
 ON_TIME = f"""
 SELECT * FROM plays
@@ -32,10 +33,19 @@ SELECT notification_id, user_id, date FROM notification_clicks
 WHERE notification_id IS NOT NULL AND user_id IS NOT NULL
 """
 
+STREAM_CLICK_ATTRIBUTION_SQL = f"""
+WITH {SENDS_CTE},
+k AS (SELECT notification_id, user_id, {LOG_DAY.format(c='date')} AS day FROM notification_clicks)
+SELECT s.notification_id, s.user_id, s.sent_day, min(k.day) AS click_day
+FROM sends s LEFT JOIN k ON k.notification_id = s.notification_id AND k.user_id = s.user_id AND k.day - s.sent_day BETWEEN 0 AND 3
+GROUP BY ALL
+"""
+
 ORACLES = {
     "stream_play_counts": PLAY_COUNTS_SQL,
     "stream_hourly_song_plays": STREAM_HOURLY_SONG_PLAYS_SQL,
     "stream_daily_active_listeners": STREAM_DAILY_ACTIVE_LISTENERS_SQL,
     "stream_first_clicks": STREAM_FIRST_CLICKS_SQL,
     "click_ingest_stream": CLICK_INGEST_STREAM_SQL,
+    "stream_click_attribution": STREAM_CLICK_ATTRIBUTION_SQL,
 }

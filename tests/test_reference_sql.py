@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortcast.plans import hygiene, hygiene_sql, ingest, listening, listening_sql, targeting, targeting_sql
+from cohortcast.plans import hygiene, hygiene_sql, ingest, listening, listening_sql, sends, sends_sql, targeting, targeting_sql
 from cohortcast.plans import vectors, vectors_sql
 from cohortcast.streaming import folder_jobs, jobs_sql
 from compare import assert_same
@@ -10,6 +10,7 @@ from compare import assert_same
 QUERIES = {
     **{name: getattr(hygiene, name) for name in hygiene_sql.ORACLES if hasattr(hygiene, name)},
     **{name: getattr(listening, name) for name in listening_sql.ORACLES if hasattr(listening, name)},
+    **{name: getattr(sends, name) for name in sends_sql.ORACLES},
     "top_artist_baseline_ctr": targeting.top_artist_baseline_ctr,
     "vector_column_stats": vectors.vector_column_stats,
     "standardize_vectors": vectors.standardize_vectors,
@@ -19,7 +20,7 @@ QUERIES = {
     **{name: getattr(folder_jobs, name) for name in jobs_sql.ORACLES},
 }
 SQL = {**hygiene_sql.ORACLES, **listening_sql.ORACLES, **targeting_sql.ORACLES, **vectors_sql.ORACLES,
-       **jobs_sql.ORACLES}
+       **jobs_sql.ORACLES, **sends_sql.ORACLES}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -28,7 +29,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["clean_plays", "input_quality_report", "unknown_click_users", "user_index",
-                                  "late_plays", "duplicate_play_rows", "notification_artist_coverage"])
+                                  "late_plays", "duplicate_play_rows", "notification_artist_coverage", "notification_fatigue",
+                                  "notification_conversions", "stream_click_attribution"])
 def test_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(QUERIES[name](spark, odd), odd, SQL[name])
