@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
         _inputs(spark, args), args.out_dir, taste=taste, clusters=clusters),
     "targeting-chosen": lambda spark, args, taste, clusters: targeting.run_chosen_targeting(
         _inputs(spark, args), args.out_dir, args.notifications, taste=taste, clusters=clusters),
+    "releases": lambda spark, args, taste, clusters: targeting.run_release_targeting(_inputs(spark, args), args.out_dir),
     "train-cohorts": lambda spark, args, taste, clusters: training.run_cohort_training(
         spark, table_path(args.source_dir, "plays", args.format), args.out_dir, args.format, taste=taste, clusters=clusters),
     "cohort-stability": lambda spark, args, taste, clusters: training.run_cohort_stability(

@@ -118,3 +118,35 @@ def notification_artist_coverage(clean_links: DataFrame, clean_song_links: DataF
     return (notified.join(songs, "artist_id", "left").join(reach, "artist_id", "left")
             .select("artist_id", "notifications",
                     *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("songs", "plays", "listeners")]))
+
+
+def release_reach(clean_links: DataFrame, similar: DataFrame) -> DataFrame:
+    """Favourite artists whose fans a notification concerns: (notification_id, artist_id, own).
+
+    These are the artists it features (own is true) and the ones listed as
+    similar to them. similar: (artist_id, similar_artist_id).
+    """
+    links = clean_links.select("notification_id", "artist_id").distinct()
+    alike = (links.join(similar.select("artist_id", "similar_artist_id"), "artist_id")
+             .select("notification_id", F.col("similar_artist_id").alias("artist_id"), F.lit(False).alias("own")))
+    return (links.withColumn("own", F.lit(True)).unionByName(alike)
+            .groupBy("notification_id", "artist_id").agg(F.max("own").alias("own")))
+
+
+def release_rate(reach: DataFrame, favourites: DataFrame, clean_clicks: DataFrame) -> DataFrame:
+    """Click rate of release notifications among the fans they concern, from the sizes of the fan groups.
+
+    favourites: each user's favourite artist (user_id, artist_id). Only
+    clickers are looked up one by one. Returns (notification_id, sent, fans,
+    clicked, ctr_pct) for notifications that reach somebody; fans are those of
+    its own artists.
+    """
+    groups = favourites.groupBy("artist_id").agg(F.count(F.lit(1)).alias("members"))
+    sent = (reach.join(groups, "artist_id").groupBy("notification_id")
+            .agg(F.sum("members").alias("sent"), F.sum(F.when(F.col("own"), F.col("members")).otherwise(0)).alias("fans")))
+    clickers = clean_clicks.select("notification_id", "user_id").distinct()
+    clicked = (favourites.join(broadcast_if_small(clickers), "user_id")
+               .join(broadcast_if_small(reach), ["notification_id", "artist_id"], "left_semi")
+               .groupBy("notification_id").agg(F.count(F.lit(1)).alias("clicked")))
+    return (sent.join(clicked, "notification_id", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)).cast("long"))
+            .select("notification_id", "sent", "fans", "clicked", ev.ctr_pct().alias("ctr_pct")))

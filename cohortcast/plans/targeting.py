@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from cohortcast.functions.dates import parse_log_day, utc_day
 from cohortcast.operators import evaluation as ev, targeting as tg, training, vectors
-from cohortcast.operators.joins import broadcast_if_small
+from cohortcast.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
+from cohortcast.operators.listening import similar_artists
 from cohortcast.operators.training import ClusterSettings, TasteSettings
 from cohortcast.plans.context import Listening, Targeting
 from cohortcast.plans.training import train_and_write_cohorts
@@ -159,6 +160,23 @@ def run_chosen_targeting(raw: RawInputs, out_dir: str, notification_ids: list[in
     return report
 
 
+def run_release_targeting(raw: RawInputs, out_dir: str) -> DataFrame:
+    """Find an audience for every release among the fans of its artists and of similar ones, and score it on the clicks.
+
+    Works for artists that top no cohort. Writes the audience
+    (notification_id, user_id, artist_id: the user's favourite) and the
+    report, which it returns (see `release_rate`).
+    """
+    lis = Listening(raw)
+    lis.credits = stage(lis.credits, os.path.join(out_dir, "credits"))
+    favourites = stage(lis.user_top_artist.select("user_id", "artist_id"), os.path.join(out_dir, "favourites"))
+    reach = stage(tg.release_reach(lis.notification_links, similar_artists(lis.credits)), os.path.join(out_dir, "reach"))
+    # One artist may be the favourite of a third of all users.
+    audience = lookup_join(favourites, reach, "artist_id", fits_broadcast(reach))
+    write_parquet(audience.select("notification_id", "user_id", "artist_id"), os.path.join(out_dir, "audience"))
+    return stage(tg.release_rate(reach, favourites, lis.clicks), os.path.join(out_dir, "report"))
+
+
 def run_time_split(raw: RawInputs, out_dir: str, cutoff: str = "2026-03-16",
                    taste: TasteSettings = TasteSettings(),
                    clusters: ClusterSettings = ClusterSettings()) -> DataFrame:
@@ -226,6 +244,11 @@ def targeting_run_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_targeting_per_user(read_inputs(spark, source_dir), job_folder(spark, "targeting_run_per_user", source_dir))
 
 
+def release_targeting_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audiences of all releases among fans of their and similar artists; outputs in the job folder."""
+    return run_release_targeting(read_inputs(spark, source_dir), job_folder(spark, "release_targeting_run", source_dir))
+
+
 def time_split_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohorts trained before 2026-03-16, scored on clicks from that day on."""
     return run_time_split(read_inputs(spark, source_dir), job_folder(spark, "time_split_evaluation", source_dir))

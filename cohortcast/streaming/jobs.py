@@ -7,20 +7,19 @@ DataFrame. State lives in Spark's state store and is checkpointed, so a
 restart resumes without losing or double-counting rows; outputs are written
 idempotently per micro-batch (see `cohortcast.streaming.sinks`).
 
-Event-time jobs count by event hour or day and by log day. Once the watermark
-closes a log day, its counts are appended and their state is dropped; the
-final table sums them and adds the log days still open in the checkpointed
-state. The watermark follows the log day alone, so a device clock that is
-wrong affects no row but its own. The lateness rule is explicit and per row:
-a row whose log day lies more than one day after its event day is dropped as
-too late.
+Event-time jobs write an hour's or a day's count once, when it is final. A row
+whose log day lies more than one day after its event day is dropped as too
+late, so an event day can't change any more once the next log day is closed.
+The watermark follows the log day alone: a device clock that is wrong affects
+no row but its own. The result adds what is still open in the checkpointed
+state, and the rows without a log day, which count whenever they arrive.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import log_day_is_valid, parse_log_day, utc_day, utc_hour_start
@@ -32,8 +31,8 @@ from cohortcast.operators.listening import link_multiplicity
 from cohortcast.streaming.sinks import (fixed_table, latest_values, open_window_state, read_snapshots, run_closed_windows,
                                         run_to_end, start_snapshots)
 
-# How far behind the newest log day another one may arrive. Log files later
-# than this are lost to the stream: raise it if deliveries can be.
+# How far behind the newest log day another one may arrive. Rows of final hours
+# that come later are left out and reported in a warning: raise it if log files can be later.
 STATE_WATERMARK = "3 days"
 
 
@@ -129,34 +128,41 @@ def stream_first_clicks(click_stream: DataFrame, out_dir: str) -> DataFrame:
         ["notification_id", "user_id"], ["clicks", "first_day"])
 
 
+def _day_start(day: Column) -> Column:
+    """Midnight UTC of a date, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day) * 86400)
+
+
 def _split_by_log_day(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """On-time rows with a valid log day, and those without one.
 
-    Rows with a valid log day carry it as `log_time` and drive the watermark.
-    Rows without one count whenever they arrive, so they are kept apart.
+    Rows with a log day carry `last_log`, the last log day that may still
+    bring plays of their event day. Two watermarks are set and the lower one
+    holds: a row's `last_log` is never before its log day, so the newest log
+    day decides, not a clock that runs ahead. Rows without a log day are
+    kept apart.
     """
     timed = on_time(plays)
     valid = log_day_is_valid("date")
-    return (timed.where(valid).withColumn("log_time", parse_log_day("date").cast("timestamp"))
-            .withWatermark("log_time", STATE_WATERMARK)), timed.where(~valid)
+    dated = (timed.where(valid).withColumn("log_time", _day_start(parse_log_day("date")))
+             .withWatermark("log_time", STATE_WATERMARK)
+             .select("user_id", "song_id", "ts", _day_start(F.date_add(utc_day("ts"), 1)).alias("last_log"))
+             .withWatermark("last_log", "0 seconds"))
+    return dated, timed.where(~valid)
 
 
 def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
     """Plays per song and UTC event hour; too-late rows dropped.
 
-    Rows with a valid log day are counted per hour and log day: the counts of a
-    log day are appended once the watermark closes it, and their state is
-    dropped then. Rows without a log day keep running counts per hour in a
-    second, small stream. The returned table is the final count of every
-    hour: closed log days, those still open in the checkpointed state, and the
-    rows without a log day.
+    `<out_dir>/closed` gets the count of rows with a log day once for each
+    song and hour, when it is final; its state is dropped then. Rows without a log
+    day keep running counts in a second, small stream. The returned table adds
+    both, and the hours that are still open.
     """
     dated, undated = _split_by_log_day(play_stream)
     ckpt = os.path.join(out_dir, "checkpoint")
-    hourly = (dated.withColumn("hour_start", utc_hour_start("ts"))
-              .groupBy("song_id", "hour_start", F.window("log_time", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("plays"))
-              .select("song_id", "hour_start", F.col("w.start").alias("log_day"), "plays"))
+    hourly = (dated.groupBy("song_id", utc_hour_start("ts").alias("hour_start"), F.window("last_log", "1 day"))
+              .agg(F.count(F.lit(1)).alias("plays")).select("song_id", "hour_start", "plays"))
     run_closed_windows(hourly, os.path.join(out_dir, "closed"), ckpt)
     undated_counts = (undated.groupBy("song_id", utc_hour_start("ts").alias("hour_start"))
                       .agg(F.count(F.lit(1)).alias("plays")))
@@ -164,40 +170,39 @@ def stream_hourly_song_plays(play_stream: DataFrame, out_dir: str) -> DataFrame:
     run_to_end(start_snapshots(undated_counts, snaps, undated_ckpt))
     spark = play_stream.sparkSession
     schema = "song_id string, hour_start timestamp, plays bigint"
-    parts = (spark.read.schema(schema).parquet(os.path.join(out_dir, "closed"))
+    parts = (read_snapshots(spark, os.path.join(out_dir, "closed"), schema).drop("epoch")
              .unionByName(open_window_state(spark, ckpt, schema))
              .unionByName(latest_values(read_snapshots(spark, snaps, schema), ["song_id", "hour_start"], ["plays"])))
     return parts.groupBy("song_id", "hour_start").agg(F.sum("plays").alias("plays"))
 
 
+def _listeners_per_day(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"))
+
+
 def stream_daily_active_listeners(play_stream: DataFrame, out_dir: str) -> DataFrame:
     """Distinct listeners and plays per UTC event day; too-late rows dropped.
 
-    Rows with a valid log day are counted per (day, listener) and log day, each
-    count appended once its log day closes. Rows without a log day keep running
-    counts per (day, listener) in a second stream. A day's listeners are its
-    distinct pairs, its plays their sum.
+    `<out_dir>/days` gets one row for each event day when the result of its
+    rows with a log day is final. All listeners of a day become final in one batch;
+    `<out_dir>/closed` keeps them, because rows without a log day, counted in a
+    second stream, may name the same listeners. The returned table counts each once.
     """
     dated, undated = _split_by_log_day(play_stream)
     ckpt = os.path.join(out_dir, "checkpoint")
-    day_start = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(86400)))
-    per_listener = (dated.withColumn("day_start", day_start)
-                    .groupBy("user_id", "day_start", F.window("log_time", "1 day").alias("w"))
-                    .agg(F.count(F.lit(1)).alias("plays"))
-                    .select("user_id", "day_start", F.col("w.start").alias("log_day"), "plays"))
-    run_closed_windows(per_listener, os.path.join(out_dir, "closed"), ckpt)
-    undated_counts = (undated.groupBy("user_id", day_start.alias("day_start"))
-                      .agg(F.count(F.lit(1)).alias("plays")))
+    per_listener = (dated.groupBy("user_id", utc_day("ts").alias("day"), F.window("last_log", "1 day"))
+                    .agg(F.count(F.lit(1)).alias("plays")).select("user_id", "day", "plays"))
+    run_closed_windows(per_listener, os.path.join(out_dir, "closed"), ckpt,
+                       summary=(_listeners_per_day, os.path.join(out_dir, "days")))
+    undated_counts = undated.groupBy("user_id", utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
     snaps, undated_ckpt = _paths(os.path.join(out_dir, "undated"))
     run_to_end(start_snapshots(undated_counts, snaps, undated_ckpt))
     spark = play_stream.sparkSession
-    schema = "user_id string, day_start timestamp, plays bigint"
-    pairs = (spark.read.schema(schema).parquet(os.path.join(out_dir, "closed"))
+    schema = "user_id string, day date, plays bigint"
+    pairs = (read_snapshots(spark, os.path.join(out_dir, "closed"), schema).drop("epoch")
              .unionByName(open_window_state(spark, ckpt, schema))
-             .unionByName(latest_values(read_snapshots(spark, snaps, schema), ["user_id", "day_start"], ["plays"])))
-    per_pair = (pairs.groupBy(utc_day(F.unix_seconds("day_start")).alias("day"), "user_id")
-                .agg(F.sum("plays").alias("plays")))
-    return per_pair.groupBy("day").agg(F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"))
+             .unionByName(latest_values(read_snapshots(spark, snaps, schema), ["user_id", "day"], ["plays"])))
+    return _listeners_per_day(pairs.groupBy("day", "user_id").agg(F.sum("plays").alias("plays")))
 
 
 def click_ingest_stream(click_stream: DataFrame, out_dir: str) -> DataFrame:

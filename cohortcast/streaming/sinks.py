@@ -10,7 +10,9 @@ the newest batch: the current value of every key.
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortcast.sources.sinks import stage
 
+log = logging.getLogger(__name__)
+
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def start_snapshots(updates: DataFrame, out_dir: str, checkpoint_dir: str,
                     output_mode: str = "update", once: bool = True) -> StreamingQuery:
@@ -68,16 +74,37 @@ def latest_values(snapshots: DataFrame, keys: list[str], values: list[str]) -> D
     return snapshots.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
-def run_closed_windows(windowed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Append each window's row to Parquet files once the watermark closes it.
+def run_closed_windows(windowed: DataFrame, out_dir: str, checkpoint_dir: str,
+                       summary: tuple[Callable[[DataFrame], DataFrame], str] | None = None) -> None:
+    """Write each window's rows once the watermark closes it, and a summary of them to a second folder if asked.
 
-    The file sink commits every micro-batch in its own log, so a restart
-    neither loses nor repeats rows.
+    Each batch has a folder of its own, which a replay after a restart
+    rewrites, so rows are neither lost nor repeated. Rows that came after
+    their window was closed are counted in a warning.
     """
-    query = (windowed.writeStream.outputMode("append").format("parquet")
-             .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        path = os.path.join(out_dir, f"epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(path)
+        if summary:
+            summarize, folder = summary
+            closed = batch.sparkSession.read.schema(batch.schema).parquet(path)
+            summarize(closed).write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch_id}"))
+
+    writer = (windowed.writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True))
+    conf = windowed.sparkSession.conf
+    chained = conf.get(CHAINED_STATE)
+    # Spark takes a second watermark only where stateful operators can't follow
+    # one another; a query keeps the setting it was started with.
+    conf.set(CHAINED_STATE, "false")
+    try:
+        query = writer.start()
+    finally:
+        conf.set(CHAINED_STATE, chained)
     run_to_end(query)
+    dropped = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+    if dropped:
+        log.warning("%d groups of rows arrived after their window was closed and were left out of %s", dropped, out_dir)
 
 
 def open_window_state(spark: SparkSession, checkpoint_dir: str, schema: str) -> DataFrame:

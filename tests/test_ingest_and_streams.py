@@ -129,9 +129,34 @@ def test_hourly_stream_restart_in_log_order(spark, data_root, scratch):
     final = jobs.stream_hourly_song_plays(read_stream(spark, watched, "plays", max_files_per_trigger=1), out)
     want = listening.hourly_song_plays(jobs.on_time(plays))
     assert rows_of(final.collect()) == rows_of(want.collect())
-    # The hours of each closed log day were written once, however many restarts.
-    closed = spark.read.parquet(os.path.join(out, "closed"))
-    assert closed.count() == closed.select("song_id", "hour_start", "log_day").distinct().count()
+    # Each closed hour was written once, with its final count, however many restarts.
+    closed = spark.read.parquet(os.path.join(out, "closed")).drop("epoch")
+    assert closed.count() == closed.select("song_id", "hour_start").distinct().count() > 0
+    dated = listening.hourly_song_plays(jobs.on_time(plays).where(parse_log_day("date").isNotNull()))
+    assert closed.exceptAll(dated.select(*closed.columns)).isEmpty()
+    # The newest log day closes all hours whose last log day ended three days before it.
+    last = jobs.on_time(plays).agg(F.max(parse_log_day("date"))).first()[0]
+    final = dated.where(F.date_add(F.to_date("hour_start"), 5) <= F.lit(last))
+    assert final.select(*closed.columns).exceptAll(closed).isEmpty()
+
+
+def test_days_are_written_once_when_they_are_final(spark, scratch):
+    # Made-up plays: 2026-03-02 00:00 UTC is 1772409600. The second row of u1 is logged a day late.
+    start, day = 1772409600, 86400
+    files = [[("u1", start, "s1", "20260302"), ("u2", start, "s1", "20260302"), ("u3", start, "s1", None)],
+             [("u1", start + 5, "s2", "20260303"), ("u1", start + day, "s1", "20260303")],
+             [("u1", start + 6 * day, "s1", "20260308")], [("u2", start + 20 * day, "s1", "20260322")]]
+    written = []
+    for number, rows in enumerate(files):
+        _play_files(spark, os.path.join(scratch, "in", str(number)), [rows])
+        stream = read_stream(spark, os.path.join(scratch, "in", "*", "*"), "plays", max_files_per_trigger=1)
+        total = jobs.stream_daily_active_listeners(stream, os.path.join(scratch, "out"))
+        days = spark.read.parquet(os.path.join(scratch, "out", "days"))
+        written.append(sorted((str(r.day), r.listeners, r.plays) for r in days.collect()))
+    first, second, last = ("2026-03-02", 2, 3), ("2026-03-03", 1, 1), ("2026-03-08", 1, 1)
+    assert written == [[], [], [first], [first, second, last]] or written == [[], [], [first, second], [first, second, last]]
+    assert sorted((str(r.day), r.listeners, r.plays) for r in total.collect()) == [
+        ("2026-03-02", 3, 4), second, last, ("2026-03-22", 1, 1)]
 
 
 def test_raw_ingest_writes_kept_and_rejected_rows(spark, data_root, scratch):

@@ -12,6 +12,7 @@ QUERIES = {
     **{name: getattr(listening, name) for name in listening_sql.ORACLES if hasattr(listening, name)},
     **{name: getattr(sends, name) for name in sends_sql.ORACLES},
     "top_artist_baseline_ctr": targeting.top_artist_baseline_ctr,
+    "release_targeting_run": targeting.release_targeting_run,
     "vector_column_stats": vectors.vector_column_stats,
     "standardize_vectors": vectors.standardize_vectors,
     "raw_input_ingest": ingest.raw_input_ingest,

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from cohortcast.operators import potential, sends
+from cohortcast.operators import potential, sends, targeting
 from cohortcast.sources.raw import read_stream
 from cohortcast.streaming import jobs
 
@@ -52,14 +52,14 @@ def cohorts(spark):
     return spark.createDataFrame([("a", 0), ("b", 0), ("c", 0), ("d", 1)], "user_id string, cohort_id int")
 
 
-def targets(spark, *routes):
+def routed(spark, *routes):
     return spark.createDataFrame(list(routes), "notification_id long, artist_id long, cohort_id int")
 
 
 def test_delivered_rate(spark, cohorts):
     log = [(1, "a", None), (1, "a", "20260301"), (1, "d", "x"), (1, "stranger", None), (1, None, None), (2, "d", None)]
     got = rows(sends.delivered_rate(spark.createDataFrame(log, DELIVERIES), pairs(spark, (1, "a"), (1, "a"), (1, "stranger"), (1, "b")),
-                                    cohorts, targets(spark, (1, 10, 0), (1, 11, 0))))
+                                    cohorts, routed(spark, (1, 10, 0), (1, 11, 0))))
     assert got == [(1, 3, 2, pytest.approx(200 / 3), 1, 1, 100.0), (2, 1, 0, 0.0, 0, 0, None)]
 
 
@@ -68,7 +68,7 @@ def test_lift(spark, cohorts, small):
     plays = spark.createDataFrame([(user, "s") for user in "abdefg"], "user_id string, song_id string")
     # Active: a, b, d, e, f. c never played, g never clicked.
     clicks = pairs(spark, (1, "a"), (1, "a"), (1, "d"), (9, "b"), (9, "e"), (9, "f"), (1, "c"), (2, "a"))
-    got = rows(potential.notification_lift(cohorts, targets(spark, (1, 10, 0), (2, 10, 1)), plays, clicks, small))
+    got = rows(potential.notification_lift(cohorts, routed(spark, (1, 10, 0), (2, 10, 1)), plays, clicks, small))
     assert got == [(1, 3, 2, 2, pytest.approx(200 / 3), 3, 1, pytest.approx(100 / 3), pytest.approx(3.0)), (2, 1, 1, 0, 0.0, 4, 1, 25.0, 0.0)]
 
 
@@ -115,3 +115,13 @@ def test_release_audience_notifies_once(spark, scratch, cohorts):
         # Cohorts stay as they were at the first start.
         top = [(0, 30, 5), (1, 30, 5)]
     assert rows(found) == [(1, "a", 10), (1, "b", 10), (1, "c", 10), (1, "d", 20), (2, "d", 20)]
+
+
+def test_release_audience_takes_in_fans_of_similar_artists(spark):
+    links = spark.createDataFrame([(1, 10), (1, 10), (2, 30), (3, 77)], "notification_id long, artist_id long")
+    similar = spark.createDataFrame([(10, 20), (10, 30), (30, 10)], "artist_id long, similar_artist_id long")
+    fans = spark.createDataFrame([("a", 10), ("b", 10), ("c", 20), ("d", 40)], "user_id string, artist_id long")
+    reach = targeting.release_reach(links, similar)
+    assert rows(reach) == [(1, 10, True), (1, 20, False), (1, 30, False), (2, 10, False), (2, 30, True), (3, 77, True)]
+    clicks = pairs(spark, (1, "c"), (1, "c"), (1, "d"), (2, "a"))
+    assert rows(targeting.release_rate(reach, fans, clicks)) == [(1, 3, 2, 1, pytest.approx(100 / 3)), (2, 2, 0, 1, 50.0)]
