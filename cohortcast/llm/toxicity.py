@@ -11,7 +11,6 @@ The nearest examples vote with their similarity and are the evidence.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,6 +34,8 @@ BLOCK_EXAMPLES = 64
 # Weight of the share of toxic documents overall, against similarities that sum to NEIGHBOURS at most.
 PRIOR_WEIGHT = 0.2
 
+# Documents that one task scores.
+SCORED_AT_ONCE = 10_000
 MEMO_WORDS = 500_000
 
 
@@ -103,6 +104,22 @@ def _count_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, terms array<int>, counts array<int>")
 
 
+def _document_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
+    """In how many texts each term occurs. Every task adds its texts up in one array."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=terms)
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"term": found, "n": total[found]})
+
+    common = np.zeros(terms, np.int64)
+    for row in counted.select("terms").mapInArrow(tally, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        common[row.term] = row.n
+    return common
+
+
 class ExampleIndex:
     """Exact nearest examples by cosine, from postings with the largest weight of each block."""
 
@@ -187,9 +204,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = S
     terms = _choose_terms(texts.dropDuplicates(["text"]))
     counted = stage(_count_terms(docs, terms), scratch_folder(spark, "terms"))
     number = counted.count()
-    common = {row.term: row.n for row in counted.select(F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count("*").alias("n")).collect()}
-    idf = np.array([math.log((1 + number) / (1 + common.get(i, 0))) + 0.1 for i in range(len(terms))])
+    idf = np.log((1 + number) / (1 + _document_frequencies(counted, len(terms)))) + 0.1
     examples = counted.join(sample, "doc_id").collect()
     taken = Counter(row.toxic for row in examples)
     # A sampled document stands for so many labelled ones of its class.
@@ -214,7 +229,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = S
             yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array([s for s, _ in rows], pa.float64()),
                                    "evidence": pa.array([e for _, e in rows], pa.list_(pa.int64()))})
 
-    return counted.mapInArrow(score, "doc_id long, score double, evidence array<long>")
+    # The counts are small beside the texts, so few tasks would read them.
+    spread = counted.repartition(-(-max(number, 1) // SCORED_AT_ONCE))
+    return spread.mapInArrow(score, "doc_id long, score double, evidence array<long>")
 
 
 def in_test_fold(doc_id: str = "doc_id") -> Column:
