@@ -40,7 +40,7 @@ UNKNOWN_LANGUAGE = "und"
 BITS_PER_ENTRY = 16
 LARGEST_FILTER = 1 << 27
 # Different phrases that a task counts before it passes the counts on.
-PHRASES_AT_ONCE = 2_000_000
+PHRASES_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
