@@ -75,7 +75,8 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
     docs: (doc_id long, text string) and the columns named by `repository`
     and `owner`, which may be one. A null text counts as empty; a null owner or
     repository counts as none. A secret found at more than `most_owners`
-    owners is an example.
+    owners is an example. Repeated rows, and rows that share an id, are
+    documents of their own; an empty table gives none.
 
     Returns (doc_id, secrets): an array of kind, start and end in characters,
     secret (a digest), owners, repositories and live (looks random and isn't
@@ -92,9 +93,10 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
 
     rows = docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
                        F.col(repository).cast("string").alias("repository"), "text")
-    scanned = stage(rows.mapInArrow(search, f"doc_id long, owner string, repository string, found {FINDINGS}"),
+    scanned = stage(rows.mapInArrow(search, f"doc_id long, owner string, repository string, found {FINDINGS}")
+                    .withColumn("row", F.monotonically_increasing_id()),
                     scratch_folder(spark, "candidates"))
-    each = scanned.where(F.size("found") > 0).select("doc_id", "owner", "repository", F.inline("found"))
+    each = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.inline("found"))
     census = stage(each.groupBy("secret").agg(F.count_distinct("owner").alias("owners"),
                                               F.count_distinct("repository").alias("repositories")),
                    scratch_folder(spark, "owners"))
@@ -102,11 +104,12 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
               .withColumn("live", F.col("random") & (F.col("owners") <= most_owners))
               .where(F.col("live") | (F.col("kind") != "opaque"))
               .withColumn("place", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")))
-              .groupBy("doc_id")
+              .groupBy("row")
               .agg(F.array_sort(F.collect_list(F.struct("start", "place", "kind", "end", "secret", "owners",
                                                         "repositories", "live"))).alias("secrets")))
-    return (scanned.select("doc_id").join(judged, "doc_id", "left")
-            .withColumn("secrets", F.coalesce("secrets", F.array().cast(judged.schema["secrets"].dataType))))
+    nothing = F.array().cast(judged.schema["secrets"].dataType)
+    return scanned.select("doc_id", "row").join(judged, "row", "left").select(
+        "doc_id", F.coalesce("secrets", nothing).alias("secrets"))
 
 
 def secret_report(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:

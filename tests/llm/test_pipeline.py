@@ -31,3 +31,12 @@ def test_each_stage_acts_on_what_is_left(spark, scratch):
         assert table.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert rows[106].text == texts[106].replace("password=madeup12345", "[secret]") and rows[106].n_chars == len(rows[106].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == left
+
+
+def test_redaction_keeps_repeated_rows_apart(spark):
+    # The credential is made up for the test.
+    key = "AKIA" + "Q7RTEXAMPLE2MADE"
+    rows = [(1, f"see {key}", "en", "a", 1)] * 2 + [(1, f"first {key} last", "en", "a", 1), (2, "plain", None, None, 1), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    texts = [(r.doc_id, r.text) for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()]
+    assert sorted(texts, key=repr) == sorted([(1, "see [secret]"), (1, "see [secret]"), (1, "first [secret] last"), (2, "plain"), (2, None)], key=repr)

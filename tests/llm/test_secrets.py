@@ -51,3 +51,12 @@ def test_widely_copied_secrets_are_examples(spark):
     assert ("opaque", 1, True) in found[6]
     assert found[4] == found[5] == set()
     assert scan_secrets(docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_and_shared_ids_keep_their_own_counts(spark):
+    docs = [(1, f"see {KEY}", "a", "x", 5)] * 2 + [(1, f"{HEX_KEY} {HEX_KEY}", "a", "x", 5), (None, f"see {KEY}", "b", "x", 5), (None, None, None, None, None)]
+    # The last columns have names that the scan uses itself.
+    given = spark.createDataFrame(docs, "doc_id long, text string, source string, secret string, row int")
+    counts = sorted(((r.doc_id, r.n_access, r.n_hex, r.spans) for r in secret_report(given).collect()), key=repr)
+    once = f"access:4:{4 + len(KEY)}"
+    assert counts == sorted([(1, 1, 0, once), (1, 1, 0, once), (1, 0, 2, "hex:0:32,hex:33:65"), (None, 1, 0, once), (None, 0, 0, "")], key=repr)
