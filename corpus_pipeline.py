@@ -47,11 +47,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret in the texts; n_chars follows the new text."""
-    found = stage(scan_secrets(docs).where(F.size("secrets") > 0).select("doc_id", F.expr(
-        "transform(secrets, s -> struct(s.start, s.end))").alias("_spans")), scratch_folder(spark, "secrets"))
+    """Replace every secret in the texts; n_chars follows the new text.
 
-    columns = docs.columns
+    Secrets go back to their text by a hash of id and text, so that repeated
+    rows stay as many as they were and rows that share an id keep their own.
+    """
+    columns, schema = docs.columns, docs.schema
+    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = scan_secrets(docs.withColumn("doc_id", F.col("_key"))).where(F.size("secrets") > 0)
+    found = stage(found.select(F.col("doc_id").alias("_key"), F.expr("transform(secrets, s -> struct(s.start, s.end))").alias("_spans"))
+                  .distinct(), scratch_folder(spark, "secrets"))
 
     def redact(batches):
         for rows in batches:
@@ -59,8 +64,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
             yield rows[columns].assign(n_chars=rows["text"].map(len))
 
     found = broadcast_if_small(found)
-    changed = docs.join(found, "doc_id").mapInPandas(redact, docs.schema)
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns).unionByName(changed)
+    changed = docs.join(found, "_key").mapInPandas(redact, schema)
+    return docs.join(found, "_key", "left_anti").select(*columns).unionByName(changed)
 
 
 def _redacted(text: str, spans) -> str:
