@@ -5,24 +5,28 @@ n-grams reaches a threshold. The join finds every link between different
 sets, up to links implied by others: its classes are the connected
 components of all links.
 
-1. Each document becomes a set of 64-bit gram hashes, a bitmap of 4,096 hashed
-   bits, and a *prefix*: the few grams of which two linked sets must share
-   one. Grams common in the corpus come last in the order behind the
-   prefixes, so that shared boilerplate doesn't bring documents together.
-2. Documents with equal sets are one node from here on.
+1. Each document becomes a set of 64-bit gram hashes. Documents with equal sets
+   are one node from here on.
+2. Each node gets a bitmap of hashed bits and a *prefix*: the few grams of which
+   two linked sets must share one. Grams common in the corpus come last in the
+   order behind the prefixes, so that shared boilerplate doesn't bring
+   documents together.
 3. Every node is compared with the first node that shares one of its prefix
    grams. That links large groups of copies in linear time.
 4. Where a gram still joins nodes of different components, they meet in tiles
-   of bounded size, banded by set size. The bit counts bound the overlap of a
-   pair from above, and only pairs that can reach the threshold go on.
+   of bounded size. The nodes of a common gram are banded by set size, and only
+   neighbouring bands meet. The bit counts bound the overlap of a pair from
+   above, and only pairs that can reach the threshold go on.
 5. Whatever passes is decided by intersecting the sorted sets.
 
-Sets are compared by hash: with 64 bits, unequal grams of two documents that
+Texts are hashed again where sets are needed, which takes less room than to keep
+the sets. Sets are compared by hash: with 64 bits, unequal grams of two documents that
 meet are taken for equal about once in 10^13 pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +43,9 @@ from cohortcast.sources.sinks import scratch_folder, stage
 # Grams are counted by hash in this many counters: a fixed size, whatever the corpus.
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
-BITMAP_BYTES = 512
-# Many nodes go to several tiles, so they take a bitmap folded to fewer bytes along.
-FOLDED_BYTES = 128
+# Many nodes go to several tiles, so they take a short bitmap along. Pairs that
+# pass are bounded again by bitmaps of at least 8 bits a gram.
+TILE_BITMAP_BYTES = 128
 # Nodes on one side of a tile.
 TILE_NODES = 512
 # Rows of tiles that one call compares.
@@ -122,8 +126,29 @@ def _count_grams(docs: DataFrame, length: int) -> np.ndarray:
     return counts.reshape(-1)
 
 
+def _name_sets(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, size, set_high, set_low): equal sets have equal names."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(grams), int(grams.sum().view(np.int64)), int(mix(grams).sum().view(np.int64))) if len(grams) else (0, None, None)
+                    for grams in _gram_sets(batch.column(1), length)]
+            columns = zip(*rows, strict=True) if rows else ([],) * 3
+            yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
+                                  names=["doc_id", "size", "set_high", "set_low"])
+
+    return docs.select("doc_id", "text").mapInArrow(name, "doc_id long, size long, set_high long, set_low long")
+
+
+def _bitmap(grams: np.ndarray, size: int) -> bytes:
+    """`size` bytes with a bit set for each gram; the halves of a bitmap, laid over each other, are the next shorter one."""
+    bits = np.zeros(size * 8, bool)
+    bits[(mix(grams) & np.uint64(size * 8 - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc_id, size, set_high, set_low, bits, folded, prefix): what the join needs of each set but its grams."""
+    """(node, size, bits, prefix) of documents that have words."""
     counts = _count_grams(docs, length)
     # How common a gram is, in doublings of the mean: the order starts with the rare ones.
     common = np.log2(1 + counts / max(counts.mean(), 1)).astype(np.uint8)
@@ -131,31 +156,19 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            sizes, bits, prefixes = [], [], []
             for grams in _gram_sets(batch.column(1), length):
-                size = len(grams)
-                if not size:
-                    rows.append((0, None, None, None, None, None))
-                    continue
-                mixed = mix(grams)
-                bits = np.zeros(BITMAP_BYTES * 8, bool)
-                bits[(mixed & np.uint64(BITMAP_BYTES * 8 - 1)).astype(np.int64)] = True
                 # Linked sets share at least this share of the larger one, so one
                 # gram among the first size - share + 1 of either.
-                needed = size - -(-size * percent // 100) + 1
+                needed = len(grams) - -(-len(grams) * percent // 100) + 1
                 order = np.argsort(shared.value[_counter(grams)], kind="stable")[:needed]
-                rows.append((size, int(grams.sum().view(np.int64)), int(mixed.sum().view(np.int64)),
-                             np.packbits(bits).tobytes(), np.packbits(bits.reshape(-1, FOLDED_BYTES * 8).any(0)).tobytes(),
-                             grams[order].view(np.int64)))
-            size, high, low, bits, folded, prefix = zip(*rows, strict=True) if rows else ([],) * 6
-            yield pa.record_batch({
-                "doc_id": batch.column(0), "size": pa.array(size, pa.int64()),
-                "set_high": pa.array(high, pa.int64()), "set_low": pa.array(low, pa.int64()),
-                "bits": pa.array(bits, pa.binary()), "folded": pa.array(folded, pa.binary()),
-                "prefix": pa.array(prefix, pa.list_(pa.int64()))})
+                sizes.append(len(grams))
+                bits.append(_bitmap(grams, TILE_BITMAP_BYTES))
+                prefixes.append(grams[order].view(np.int64))
+            yield pa.record_batch({"node": batch.column(0), "size": pa.array(sizes, pa.int64()), "bits": pa.array(bits, pa.binary()),
+                                   "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, size long, set_high long, set_low long, bits binary, folded binary, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "node long, size long, bits binary, prefix array<long>")
 
 
 def _most_alike(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,15 +186,35 @@ def _bitmaps(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
-def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+def _possible(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Which pairs (size_a, size_b, bits_a, bits_b) can reach the threshold by their bit counts."""
+    possible = np.zeros(len(rows), bool)
+    widths = np.stack([rows[c].map(len).to_numpy() for c in ("bits_a", "bits_b")], 1)
+    for width in np.unique(widths, axis=0):
+        same = (widths == width).all(1)
+        # Of two lengths, the longer bitmap is folded to the shorter one.
+        one, other = (np.bitwise_or.reduce(_bitmaps(rows.loc[same, c]).reshape(same.sum(), -1, width.min() // 8), 1)
+                      for c in ("bits_a", "bits_b"))
+        both, union = _most_alike(rows.loc[same, "size_a"].to_numpy(), rows.loc[same, "size_b"].to_numpy(), one, other)
+        possible[same] = 100 * both >= percent * union
+    return possible
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that reach the threshold: bit counts first, then the sets themselves."""
 
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                both, union = _most_alike(rows["size_a"].to_numpy(), rows["size_b"].to_numpy(),
-                                          _bitmaps(rows["bits_a"]), _bitmaps(rows["bits_b"]))
-                yield rows.loc[100 * both >= percent * union, ["a", "b"]]
+                yield rows.loc[_possible(rows, percent), ["a", "b"]]
+
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bits = [], []
+            for grams in _gram_sets(batch.column(1), length):
+                sizes.append(len(grams))
+                bits.append(_bitmap(grams, max(TILE_BITMAP_BYTES, 1 << (len(grams) - 1).bit_length())))
+            yield pa.record_batch({"node": batch.column(0), "size": pa.array(sizes, pa.int64()), "bits": pa.array(bits, pa.binary())})
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,16 +235,15 @@ def _confirm(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, length: int,
 
     with _Stored(pairs.sparkSession) as stored:
 
-        def of_nodes(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-            """The rows of `table` that the nodes of `pairs` need; few nodes are looked up without a shuffle of the table."""
-            nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "nodes-of-pairs")
-            return table.join(broadcast_if_small(nodes), key, "left_semi")
+        def texts_of(pairs: DataFrame) -> DataFrame:
+            """The texts of the nodes of `pairs`; few nodes are looked up without a shuffle of the texts."""
+            nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes-of-pairs")
+            return docs.select("doc_id", "text").join(broadcast_if_small(nodes), "doc_id", "left_semi")
 
         pairs = stored(pairs, "pairs")
-        needed = stored(of_nodes(pairs, bitmaps, "node"), "bitmaps")
+        needed = stored(texts_of(pairs).mapInArrow(bitmaps, "node long, size long, bits binary"), "bitmaps")
         possible = stored(beside(beside(pairs, needed, "b"), needed, "a").mapInPandas(bounded, "a long, b long"), "bounded-pairs")
-        sets = stored(of_nodes(possible, docs.select("doc_id", "text"), "doc_id").mapInArrow(gram_sets, "node long, grams binary"),
-                      "sets")
+        sets = stored(texts_of(possible).mapInArrow(gram_sets, "node long, grams binary"), "sets")
         links = beside(beside(possible, sets, "b"), sets, "a").mapInArrow(intersect, "a long, b long")
         return stage(links, scratch_folder(pairs.sparkSession, "links"))
 
@@ -220,16 +252,29 @@ def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, alike) of nodes in different components that share a gram and can reach the threshold.
 
     `alike` is the highest similarity that their bit counts allow.
-    `members` has (gram, node, size, bits, component) and is stored. The nodes
-    of a gram are dealt to blocks of about TILE_NODES; each pair of blocks is
-    a tile. Tiles are compared many at a time.
+    `members` has (gram, node, size, bits, component) and is stored. A gram of
+    up to TILE_NODES nodes is one tile. The nodes of a more common one are
+    banded by size, so that sets of bands that aren't neighbours can't link, and
+    each band is dealt to blocks of about TILE_NODES. Each pair of blocks of the
+    same or of neighbouring bands is a tile. Tiles are compared many at a time.
     """
     hands = members.count() // HAND_ROWS + 1
-    blocks = members.groupBy("gram").agg(F.ceil(F.count("*") / TILE_NODES).cast("int").alias("blocks"))
-    dealt = (members.join(blocks, "gram")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("tile", F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")))
+    # A little wider than the threshold asks for, as logarithms are rounded.
+    width = math.log(100 / min(percent, 99)) * (1 + 1e-9)
+    banded = members.withColumn("band", F.floor(F.log("size") / width).cast("int"))
+    # At most one row for TILE_NODES members: a common gram isn't gathered in one task.
+    bands = (banded.groupBy("gram", "band").agg(F.count("*").alias("nodes")).groupBy("gram")
+             .agg(F.sum("nodes").alias("nodes"), F.map_from_entries(F.collect_list(F.struct(
+                 "band", F.ceil(F.col("nodes") / TILE_NODES).cast("int")))).alias("blocks"))
+             .where(F.col("nodes") > TILE_NODES).select("gram", "blocks"))
+    partners = """flatten(transform(filter(array(band - 1, band, band + 1), b -> map_contains_key(blocks, b)), b ->
+                  transform(sequence(1, blocks[b]), i -> struct(b as band, i as part))))"""
+    dealt = (banded.join(broadcast_if_small(bands), "gram", "left")
+             .withColumn("block", F.struct("band", F.expr("1 + pmod(xxhash64(node), try_element_at(blocks, band))").cast("int").alias("part")))
+             .withColumn("other", F.explode(F.when(F.col("blocks").isNull(), F.array("block")).otherwise(F.expr(partners))))
+             .withColumn("tile", F.when(F.col("blocks").isNull(), F.xxhash64("gram")).otherwise(
+                 F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other"))))
+             .withColumn("block", F.when(F.col("blocks").isNull(), F.lit(0)).otherwise(F.xxhash64("block")))
              .withColumn("hand", F.pmod("tile", F.lit(hands)))
              .select("hand", "tile", "block", "node", "size", "bits", "component"))
 
@@ -289,22 +334,21 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     def written(df: DataFrame, name: str) -> DataFrame:
         return stage(df, scratch_folder(spark, name))
 
-    described = written(_describe(docs, length, percent), "described")
+    described = written(_name_sets(docs, length), "described")
     same_set = ["size", "set_high", "set_low"]
     nodes = written(described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node")), "nodes")
     with _Stored(spark) as stored:
         # From here on one document stands for all with the same set.
-        single = stored(described.select(F.col("doc_id").alias("node"), "size", "bits", "folded", "prefix")
-                        .join(broadcast_if_small(nodes.select("node")), "node", "left_semi"), "single")
+        unlike = docs.join(broadcast_if_small(nodes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
+        single = stored(_describe(unlike, length, percent), "single")
         grams = single.select(F.explode("prefix").alias("gram"), "node")
         shared = stored(grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("most"))
                         .where("a <> most").select("gram", "a"), "shared-grams")
         members = stored(grams.join(broadcast_if_small(shared), "gram").join(single.select("node", "size"), "node"), "members")
-        bitmaps = single.select("node", "size", "bits")
         hubs = single.select(F.col("node").alias("a"), F.col("size").alias("size_a"))
         pairs = (members.where("node <> a").select("a", F.col("node").alias("b"), "size").distinct().join(hubs, "a")
                  .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)").select("a", "b"))
-        links = _confirm(pairs, bitmaps, docs, length, percent)
+        links = _confirm(pairs, docs, length, percent)
         components = connected_components(links)
 
         # Nodes that share a gram but are still apart; where there are only two, they have met.
@@ -314,7 +358,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                                                     F.count("*").alias("nodes"))
                        .where("least <> most and nodes > 2").select("gram"), "grams-apart")
         if not apart.isEmpty():
-            meeting = stored(labelled.join(apart, "gram").join(single.select("node", F.col("folded").alias("bits")), "node"), "apart")
+            meeting = stored(labelled.join(apart, "gram").join(single.select("node", "bits"), "node"), "apart")
             possible = stored(_compare_tiles(meeting, percent), "possible")
             # The most alike pair of each two components comes first: where it
             # links them, their other pairs need no look at the sets.
@@ -325,7 +369,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 pairs = closest if first else stored(_between(possible, components).select("a", "b")
                                                      .join(closest, ["a", "b"], "left_anti"), "others")
                 if not pairs.isEmpty():
-                    links = links.unionByName(_confirm(pairs, bitmaps, docs, length, percent))
+                    links = links.unionByName(_confirm(pairs, docs, length, percent))
                     components = connected_components(links)
     classes = (nodes.join(components, "node", "left")
                .select(*same_set, F.coalesce("component", "node").alias("component_id")))
