@@ -12,7 +12,9 @@ two against packing all at once.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -84,44 +86,107 @@ def pack_lengths(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]
     return full + _search([bins[b] for room in by_room[1:] for b in room], lengths, capacity)
 
 
+def _sums(sizes: list[int]) -> tuple[set[int], set[int], set[int]]:
+    """The total lengths of none, one and two of the items."""
+    distinct = sorted(set(sizes))
+    pairs = {one + other for n, one in enumerate(distinct) for other in distinct[:n]}
+    return {0}, set(distinct), pairs | {2 * size for size, count in Counter(sizes).items() if count > 1}
+
+
+def _take(items: list[int], lengths: list[int], count: int, size: int) -> tuple[int, ...]:
+    """`count` of the items, of `size` in total."""
+    return next(some for some in combinations(items, count) if sum(lengths[i] for i in some) == size)
+
+
+class _Open:
+    """Sequences with room left, found by their fill and what one or two of their items take up."""
+
+    def __init__(self) -> None:
+        self._holders: dict[tuple[int, int, int], dict[int, None]] = {}
+        # For each fill, the totals of none, one and two items as the bits of three numbers.
+        self._totals: dict[int, list[int]] = {}
+
+    def add(self, number: int, sizes: list[int]) -> None:
+        fill = sum(sizes)
+        totals = self._totals.setdefault(fill, [0, 0, 0])
+        for count, sums in enumerate(_sums(sizes)):
+            for size in sums:
+                self._holders.setdefault((fill, count, size), {})[number] = None
+                totals[count] |= 1 << size
+
+    def remove(self, number: int, sizes: list[int]) -> None:
+        fill = sum(sizes)
+        totals = self._totals[fill]
+        for count, sums in enumerate(_sums(sizes)):
+            for size in sums:
+                holders = self._holders[fill, count, size]
+                del holders[number]
+                if not holders:
+                    del self._holders[fill, count, size]
+                    totals[count] &= ~(1 << size)
+        if not totals[0]:
+            del self._totals[fill]
+
+    def best_step(self, sizes: list[int], capacity: int) -> tuple[int, tuple[int, int], tuple[int, int]] | None:
+        """The exchange with the largest gain in squared fill for a sequence of these lengths.
+
+        Returns the other sequence and (count, total length) of the items that
+        go there and of those that come back.
+        """
+        own, (_, ones, pairs) = sum(sizes), _sums(sizes)
+        best, found = 0, None
+        for fill in sorted(f for f in self._totals if f >= own):
+            room = capacity - fill
+            if room * (capacity - own) <= best:
+                break
+            none, one, two = self._totals[fill]
+            for count, outs, backs in ((1, ones, none | one | two), (2, pairs, none | one)):
+                for out in outs:
+                    # The least that must come back for `out` to fit.
+                    least = max(out - room, 0)
+                    fitting = backs >> least
+                    back = least + (fitting & -fitting).bit_length() - 1
+                    moved = out - back
+                    if fitting and moved > 0 and moved * (fill - own + moved) > best:
+                        best, found = moved * (fill - own + moved), (fill, (count, out), back)
+        if found is None:
+            return None
+        fill, out, back = found
+        count = next(c for c in range(3) if (fill, c, back) in self._holders)
+        return next(iter(self._holders[fill, count, back])), out, (count, back)
+
+
 def _search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Shift length from the least filled sequences into fuller ones until no step gains."""
-    fills = [sum(lengths[i] for i in items) for items in bins]
-    for source in sorted(range(len(bins)), key=fills.__getitem__):
+    def sizes(number: int) -> list[int]:
+        return [lengths[i] for i in bins[number]]
+
+    with_room = _Open()
+    for number in range(len(bins)):
+        with_room.add(number, sizes(number))
+    # Lengths of sequences that found no step since the last one was taken.
+    stuck: set[tuple[int, ...]] = set()
+    for source in sorted(range(len(bins)), key=lambda number: sum(sizes(number))):
+        if sum(sizes(source)) == capacity or tuple(sorted(sizes(source))) in stuck:
+            continue
+        with_room.remove(source, sizes(source))
         while bins[source]:
-            step = _best_step(source, bins, fills, lengths, capacity)
+            step = with_room.best_step(sizes(source), capacity)
             if step is None:
+                stuck.add(tuple(sorted(sizes(source))))
+                with_room.add(source, sizes(source))
                 break
+            stuck.clear()
             target, out, back = step
+            with_room.remove(target, sizes(target))
+            out, back = _take(bins[source], lengths, *out), _take(bins[target], lengths, *back)
             bins[source] = [i for i in bins[source] if i not in out] + list(back)
             bins[target] = [i for i in bins[target] if i not in back] + list(out)
-            moved = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-            fills[source] -= moved
-            fills[target] += moved
+            if sum(sizes(target)) < capacity:
+                with_room.add(target, sizes(target))
     return [items for items in bins if items]
 
 
-def _best_step(source: int, bins: list[list[int]], fills: list[int], lengths: list[int],
-               capacity: int) -> tuple[int, tuple[int, ...], tuple[int, ...]] | None:
-    """The exchange with the largest gain in squared fill, as (target, items out, items back)."""
-    own = bins[source]
-    outs = [(lengths[i], (i,)) for i in own] + [(lengths[i] + lengths[j], (i, j)) for n, i in enumerate(own) for j in own[:n]]
-    best, found = 0, None
-    for target, fill in enumerate(fills):
-        room = capacity - fill
-        if target == source or not room or not bins[target] or fill < fills[source]:
-            continue
-        others = bins[target]
-        ones = [(lengths[i], (i,)) for i in others]
-        pairs = [(lengths[i] + lengths[j], (i, j)) for n, i in enumerate(others) for j in others[:n]]
-        for size, out in outs:
-            for back_size, back in [(0, ()), *ones, *(pairs if len(out) == 1 else [])]:
-                moved = size - back_size
-                if 0 < moved <= room and moved * (fill - fills[source] + moved) > best:
-                    best, found = moved * (fill - fills[source] + moved), (target, out, back)
-    return found
-
-
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give each piece (doc_id, piece, length, ...) its sequence_id and offset there.
 
