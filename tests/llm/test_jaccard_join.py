@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from cohortcast.llm import jaccard_join
 from cohortcast.llm.jaccard_join import similar_documents
 
 SCHEMA = "doc_id long, text string, size string, node int"
@@ -57,5 +58,12 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, length, percent):
     assert len(found) == len(rows)
 
 
+def test_common_grams_are_compared_in_bands_of_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_NODES", 4)
+    rows = made_up_texts(7)
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA), 3, 60).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute_force(rows, 3, 60)
+
+
 def test_empty_table_gives_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []

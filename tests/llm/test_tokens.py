@@ -105,3 +105,13 @@ def test_local_search_reaches_the_fewest_sequences():
         assert sorted(i for items in bins for i in items) == list(range(len(lengths)))
         assert all(sum(lengths[i] for i in items) <= 1024 for items in bins)
         assert len(bins) <= 202
+
+
+def test_many_equal_documents_and_any_lengths_keep_within_a_sequence():
+    assert len(pack_lengths([600] * 20_000)) == 20_000
+    rng = random.Random(4)
+    lengths = [rng.randint(1, 1024) for _ in range(5_000)]
+    bins = pack_lengths(lengths)
+    assert sorted(i for items in bins for i in items) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in items) for items in bins) <= 1024
+    assert len(bins) <= -(-sum(lengths) // 1024) * 1.01
