@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from cohortcast.operators import quality
 from cohortcast.plans import hygiene, listening, targeting, views
 from cohortcast.plans.context import Listening
 
@@ -61,3 +62,12 @@ def test_sql_report_leaves_the_sessions_own_views_alone(spark, sf001):
         spark.catalog.dropTempView("plays")
     rates = [(row.notification_id, row.ctr_pct) for row in t.ctr_play_weighted.collect()]
     assert report == sorted(rates, key=lambda r: (-r[1], r[0]))[:5]
+
+
+def test_orphan_songs_are_counted_before_they_are_looked_up(spark):
+    counts = spark.createDataFrame([("a", "hit", 3), ("b", "hit", 1), ("b", "known", 2)], "user_id string, song_id string, plays long")
+    links = spark.createDataFrame([("known", 1), ("known", 2)], "song_id string, artist_id long")
+    orphans = quality.orphan_song_plays(counts, links)
+    assert [tuple(r) for r in orphans.collect()] == [("hit", 4, 2)]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("sum(plays")
