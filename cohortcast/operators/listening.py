@@ -121,15 +121,18 @@ def similar_artists(credits: DataFrame, most: int = 5) -> DataFrame:
     credits: (user_id, artist_id, ...). similarity is the share of those who
     listen to both among those who listen to either; ties go to the lower id.
     Each listener's artists are gathered first, and pairs are counted before
-    they are shuffled, so the work follows the catalogue, not the hits.
+    they are shuffled, so the work follows the catalogue, not the hits. A
+    pair is counted once, with the lower id first, and then turned around.
     """
     listeners = credits.select("user_id", "artist_id").distinct()
     sizes = listeners.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
-    pairs = (listeners.groupBy("user_id").agg(F.collect_list("artist_id").alias("artists"))
-             .select(F.explode("artists").alias("artist_id"), "artists")
-             .select("artist_id", F.explode("artists").alias("similar_artist_id"))
-             .where("artist_id <> similar_artist_id")
-             .groupBy("artist_id", "similar_artist_id").agg(F.count(F.lit(1)).alias("shared_listeners")))
+    counted = (listeners.groupBy("user_id").agg(F.sort_array(F.collect_list("artist_id")).alias("artists"))
+               .select(F.posexplode("artists").alias("place", "low"), "artists")
+               .select("low", F.explode(F.slice("artists", F.col("place") + 2, F.size("artists"))).alias("high"))
+               .groupBy("low", "high").agg(F.count(F.lit(1)).alias("shared_listeners")))
+    both_ways = F.array(F.struct(F.col("low").alias("artist_id"), F.col("high").alias("similar_artist_id")),
+                        F.struct(F.col("high").alias("artist_id"), F.col("low").alias("similar_artist_id")))
+    pairs = counted.select(F.inline(both_ways), "shared_listeners")
     other = sizes.select(F.col("artist_id").alias("similar_artist_id"), F.col("listeners").alias("others"))
     best = Window.partitionBy("artist_id").orderBy(F.desc("similarity"), "similar_artist_id")
     return (pairs.join(sizes, "artist_id").join(other, "similar_artist_id")
