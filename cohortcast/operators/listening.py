@@ -38,6 +38,9 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame,
     `max_broadcast_rows`; above that, a skew-aware shuffle join splits hot
     songs off and joins them on their own, so the hit song never lands in
     one shuffle partition.
+
+    A listener's credits end up in one partition, so that their favourite
+    artist and their cohort are found without another shuffle.
     """
     links = link_multiplicity(clean_links)
     if fits_broadcast(links, max_broadcast_rows):
@@ -45,8 +48,10 @@ def credit_artists(counts: DataFrame, clean_links: DataFrame,
     else:
         joined = skew_split_join(counts, links, "song_id", max_broadcast_rows=max_broadcast_rows)
     return (joined
+            .select("user_id", "artist_id", (F.col("plays") * F.col("link_rows")).alias("plays"))
+            .repartition("user_id")
             .groupBy("user_id", "artist_id")
-            .agg(F.sum(F.col("plays") * F.col("link_rows")).alias("plays")))
+            .agg(F.sum("plays").alias("plays")))
 
 
 def top_by_plays(df: DataFrame, group_col: str, item_col: str = "artist_id", plays_col: str = "plays") -> DataFrame:

@@ -49,7 +49,8 @@ class Listening:
     def counts(self) -> DataFrame:
         if self._counts is not None:
             return self._counts
-        return listening.play_counts(self.plays)
+        # Laid out by listener, like the credits and cohorts that follow: one shuffle serves them all.
+        return listening.play_counts(self.plays.repartition("user_id"))
 
     @cached_property
     def credits(self) -> DataFrame:

@@ -147,3 +147,9 @@ def test_artists_with_shared_listeners(case):
     similar = similar_artists(case.listening.credits)
     assert rows(similar, "artist_id", "rank", "similar_artist_id", "shared_listeners", "similarity") == [
         (10, 1, 20, 3, 0.75), (20, 1, 10, 3, 0.75)]
+
+
+def test_favourites_take_one_shuffle_by_listener(case):
+    lis = Listening(case.listening.raw)
+    plan = lis.user_top_artist._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
