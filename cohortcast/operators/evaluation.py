@@ -172,14 +172,17 @@ def weighted_matches(targets: DataFrame, cohorts: DataFrame, artist_plays: DataF
     recipient with at least one click. Clicks per (notification, user) are
     broadcast after a row-count check; a routed click is still one row per
     click pair (a cohort has one artist), so it stays broadcast for the join
-    with the user-sized credits.
+    with the user-sized credits. Of these only the ones for a routed cohort's
+    own artist are kept, at most one for each user.
     """
     routes = targets.groupBy("notification_id", "artist_id", "cohort_id").agg(F.count(F.lit(1)).alias("links"))
     per_pair = click_counts(clean_clicks)
     clicks_small = fits_broadcast(per_pair)
     routed_clicks = (cohorts.join(broadcast_when(per_pair, clicks_small), "user_id")
                      .join(broadcast_when(routes, small), ["notification_id", "cohort_id"]))
-    credits = artist_plays.select("user_id", "artist_id", F.col("plays").alias("credits"))
+    credits = (artist_plays.join(broadcast_when(routes.select("cohort_id", "artist_id").distinct(), small),
+                                 ["cohort_id", "artist_id"], "left_semi")
+               .select("user_id", "artist_id", F.col("plays").alias("credits")))
     return (credits.join(broadcast_when(routed_clicks, clicks_small), ["user_id", "artist_id"])
             .select("notification_id", "user_id", (F.col("links") * F.col("credits")).alias("weight"), "clicks")
             .withColumn("matched", F.col("weight") * F.col("clicks")))

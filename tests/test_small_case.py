@@ -1,5 +1,7 @@
 """The targeting rules worked through a small case with every edge."""
 
+import re
+
 import pytest
 
 from cohortcast.operators import evaluation as ev, targeting as tg
@@ -153,3 +155,10 @@ def test_favourites_take_one_shuffle_by_listener(case):
     lis = Listening(case.listening.raw)
     plan = lis.user_top_artist._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_clicks_meet_only_credits_of_routed_artists(case):
+    t = case.listening.with_cohorts(case.cohorts, 5)
+    plan = t.matched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[cohort_id#\w+, artist_id#\w+\], \[cohort_id#\w+, artist_id#\w+\], LeftSemi", plan)
+    assert sorted(map(tuple, t.matched.collect())) == sorted(map(tuple, case.matched.collect()))
