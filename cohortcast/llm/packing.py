@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,21 @@ from cohortcast.sources.sinks import scratch_folder, stage
 END_ID = 2
 CAPACITY = 1024
 GROUP_PIECES = 20_000
+# Pieces that a task hands on at once: a few megabytes of ids, however many texts arrive together.
+BATCH_PIECES = 1_000
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], encode: Callable[[str], bytes], capacity: int,
+            end: bytes) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(doc_id, piece, start, length, ids) of the texts, made one document at a time."""
+    for batch in batches:
+        for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+            ids = encode(text.as_py() or "") + end
+            size, piece, start = len(ids) // 4, 0, 0
+            while start < size:
+                length = (size - start) % capacity or capacity
+                yield doc.as_py(), piece, start, length, ids[4 * start:4 * (start + length)]
+                piece, start = piece + 1, start + length
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -41,22 +56,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     Returns (doc_id, piece, start, length, ids); ids are little-endian unsigned
     32-bit integers.
     """
-    end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                size, piece, start = len(ids) // 4, 0, 0
-                while start < size:
-                    length = (size - start) % capacity or capacity
-                    rows.append((doc, piece, start, length, ids[4 * start:4 * (start + length)]))
-                    piece, start = piece + 1, start + length
-            columns = zip(*rows, strict=True) if rows else ([],) * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+        pieces = _pieces(batches, encoder(tokenizer).encode, capacity, end_id.to_bytes(4, "little"))
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        while rows := list(islice(pieces, BATCH_PIECES)):
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                                   names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,6 +94,24 @@ def test_packed_sequences_have_no_gaps(spark):
     assert cut_documents(docs, PATHS[1]).count() == len(rows)
 
 
+def test_pieces_are_handed_on_a_few_at_a_time():
+    class Documents:
+        """Takes the place of a DataFrame and returns the function that its tasks would run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    # Made-up texts, all of which arrive in one batch.
+    texts = ["long words " * 1500, "short", None] * 1000
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    batches = list(cut_documents(Documents(), PATHS[1])(iter([batch])))
+    assert max(b.nbytes for b in batches) < 5_000_000 < sum(b.nbytes for b in batches)
+    assert sorted({doc for b in batches for doc in b.column(0).to_pylist()}) == list(range(len(texts)))
+
+
 def test_local_search_reaches_the_fewest_sequences():
     rng = random.Random(2)
     for _ in range(20):
